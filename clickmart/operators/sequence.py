@@ -95,11 +95,14 @@ def sequence_within(
     order: Sequence[str],
     carry: Sequence[str] = (),
     prev: bool = False,
+    count: bool = False,
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Number rows within ``key`` by ``order`` and attach neighbouring rows.
 
+    With ``count`` also adds ``seq_count``, the number of rows of the key.
+
     Adds ``seq_pos`` (1-based, long), ``seq_has_next`` and ``next_<c>`` for each
     ``carry`` column, and with ``prev`` also ``seq_has_prev`` and ``prev_<c>``.
     ``order`` starts with a numeric time column; rows equal in ``order`` are
@@ -120,6 +123,9 @@ def sequence_within(
     )
     for c in carry:
         out = out.withColumn(f"_seq_next_{c}", F.lead(c).over(w))
+    if count:
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        out = out.withColumn("_seq_count_in", F.count(F.lit(1)).over(whole))
     if prev:
         out = out.withColumn("_seq_prev_in", F.lag(F.lit(1)).over(w).isNotNull())
         for c in carry:
@@ -148,6 +154,7 @@ def sequence_within(
             ).alias("_seq_offset"),
             F.lead("_seq_first").over(cw).alias("_seq_after"),
             F.lag("_seq_last").over(cw).alias("_seq_before"),
+            F.sum("_seq_rows").over(Window.partitionBy(*hot)).alias("_seq_total"),
         )
         out = out.join(
             F.broadcast(bounds),
@@ -172,6 +179,9 @@ def sequence_within(
             f"next_{c}",
             F.when(F.col("_seq_next_in"), F.col(f"_seq_next_{c}")).otherwise(edge("_seq_after", c)),
         )
+    if count:
+        total = F.coalesce(F.col("_seq_total"), F.col("_seq_count_in")) if split else F.col("_seq_count_in")
+        result = result.withColumn("seq_count", total.cast("long"))
     if prev:
         result = result.withColumn("seq_has_prev", F.col("_seq_prev_in") | edge("_seq_before").isNotNull())
         for c in carry:
@@ -179,7 +189,7 @@ def sequence_within(
                 f"prev_{c}",
                 F.when(F.col("_seq_prev_in"), F.col(f"_seq_prev_{c}")).otherwise(edge("_seq_before", c)),
             )
-    drop = ["_seq_local", "_seq_next_in", "_seq_prev_in", *hot, "_seq_c", "_seq_offset", "_seq_after", "_seq_before"]
+    drop = ["_seq_local", "_seq_next_in", "_seq_prev_in", "_seq_count_in", "_seq_total", *hot, "_seq_c", "_seq_offset", "_seq_after", "_seq_before"]
     drop += [f"_seq_next_{c}" for c in carry] + [f"_seq_prev_{c}" for c in carry]
     return result.drop(*[d for d in drop if d in result.columns])
 

@@ -43,7 +43,9 @@ from clickmart.functions.text import (
     title_levels,
     url_levels,
 )
+from clickmart.functions.time import page_dwell, session_start_date, session_start_time
 from clickmart.operators.columns import EVENT_MART_ATTRIBUTES, attribute_columns, build_stamp
+from clickmart.operators.joins import nth_page_url, null_safe_left_join
 from clickmart.operators.filters import exclude_auto_events, filter_page_views
 from clickmart.operators.sequence import DEFAULT_CHUNK_ROWS, DEFAULT_HOT_KEY_ROWS, sequence_within
 from clickmart.sources.events import load_mart_config, read_daily_shard, read_events, table_path
@@ -56,23 +58,6 @@ def _stamp(df: DataFrame, columns: Sequence[str], as_of) -> DataFrame:
     return df.select(*columns, build_stamp(as_of).alias("current_date"))
 
 
-def session_start_date(sid: Column) -> Column:
-    """UTC date of a session id (epoch seconds), independent of the session zone."""
-    return F.date_from_unix_date(F.floor(sid / F.lit(86400)).cast("int"))
-
-
-def session_start_time(sid: Column) -> Column:
-    """UTC ``HH:mm:ss`` of a session id (epoch seconds)."""
-    sec = F.pmod(sid, F.lit(86400))
-    text = F.format_string(
-        "%02d:%02d:%02d",
-        (sec / 3600).cast("int"),
-        ((sec % 3600) / 60).cast("int"),
-        (sec % 60).cast("int"),
-    )
-    return F.when(sid.isNotNull(), text)
-
-
 # ---------------------------------------------------------------- funnel
 
 
@@ -201,15 +186,6 @@ PAGE_COLUMNS = (
 )
 
 
-def page_dwell(pos: Column, has_next: Column, ts: Column, next_ts: Column) -> Column:
-    """Seconds to the next page view; 0 for a single page, -1 for the last page."""
-    return (
-        F.when(~has_next & (pos == 1), F.lit(0.0))
-        .when(~has_next, F.lit(-1.0))
-        .otherwise((next_ts - ts).cast("double") / F.lit(MICROS))
-    )
-
-
 def page_views_ordered(
     ev: DataFrame,
     per: Sequence[str] = (),
@@ -331,31 +307,6 @@ def session_rows(ev: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def nth_page_url(rows: DataFrame, grain: Sequence[str], n: int, name: str) -> DataFrame:
-    """The ``n``-th page-view URL per group, by time then URL.
-
-    A filter on ``row_number() == n`` lets Spark cut each group to ``n`` rows
-    on the map side (a window group limit), so even a huge group shuffles only
-    a few rows.
-    """
-    w = Window.partitionBy(*grain).orderBy("event_timestamp", "url")
-    return (
-        rows.where(is_page_view() & F.col("url").isNotNull())
-        .select(*grain, "event_timestamp", "url")
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == F.lit(n))
-        .select(*grain, F.col("url").alias(name))
-    )
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(r[f"_r_{k}"])
-    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
-
-
 SESSION_COLUMNS_HEAD = (
     "session_key",
     "user_key",
@@ -415,7 +366,7 @@ def session_mart(ev: DataFrame, cfg: MartConfig, as_of=None, per: Sequence[str]
         F.max(ts).alias("_t1"),
     )
     second = nth_page_url(rows, grain, 2, "second_page_path")
-    joined = _null_safe_join(main, second, grain)
+    joined = null_safe_left_join(main, second, grain)
     sw = Window.partitionBy(*per, "session_key")
     span = (F.max("_t1").over(sw) - F.min("_t0").over(sw)).cast("double") / F.lit(MICROS)
     out = joined.select(
