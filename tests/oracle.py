@@ -26,11 +26,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -46,8 +44,22 @@ def _norm(v):
     return v
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return repr(round(x, 3))
+    return repr(x)
+
+
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, _sortable(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def normalize(rows) -> list[tuple]:
@@ -68,4 +80,4 @@ def assert_matches_sql(df, root: str, sql: str) -> None:
     want = normalize(expected)
     assert len(got) == len(want), (len(got), len(want))
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i} differs:\n spark  {g}\n duckdb {w}"
+        assert _close(g, w), f"row {i} differs:\n spark  {g}\n duckdb {w}"
