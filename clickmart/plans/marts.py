@@ -97,14 +97,17 @@ def funnel_rows(ev: DataFrame, cfg: MartConfig, keep: Sequence[str] = ()) -> Dat
     )
 
 
-def funnel_mart(ev: DataFrame, cfg: MartConfig, as_of=None) -> DataFrame:
-    """Every event on an application page, with product and application step."""
-    return _stamp(funnel_rows(ev, cfg), FUNNEL_COLUMNS, as_of if as_of is not None else cfg.as_of)
+def funnel_mart(ev: DataFrame, cfg: MartConfig, as_of=None, per: Sequence[str] = ()) -> DataFrame:
+    """Every event on an application page, with product and application step.
+
+    ``per`` columns are only carried to the build stamp (rows are independent).
+    """
+    return _stamp(funnel_rows(ev, cfg, per), FUNNEL_COLUMNS, as_of if as_of is not None else cfg.as_of)
 
 
-def funnel_mart_daily(shard: DataFrame, cfg: MartConfig, as_of=None) -> DataFrame:
+def funnel_mart_daily(shard: DataFrame, cfg: MartConfig, as_of=None, per: Sequence[str] = ()) -> DataFrame:
     """The funnel mart over one day's shard (read with ``read_daily_shard``)."""
-    return funnel_mart(shard, cfg, as_of)
+    return funnel_mart(shard, cfg, as_of, per)
 
 
 # ---------------------------------------------------------------- event
