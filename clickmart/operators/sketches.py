@@ -1,0 +1,48 @@
+"""Bounded-memory summaries: heavy hitters with mergeable Misra-Gries counters.
+
+Each task folds its rows, one Arrow batch at a time, into at most ``k``
+counters: a batch's exact counts are added, and when more than ``k``
+counters remain, the ``(k+1)``-th largest count is subtracted from all and
+non-positive ones are dropped.  Summaries are then added across tasks by an
+ordinary aggregate.  Every estimate is below the true count by at most
+``n / (k + 1)`` where ``n`` is the number of items summarised, and no item
+is overestimated (Agarwal et al., "Mergeable Summaries", 2012).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+
+def _prune(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
+    """Heavy-hitter estimates of ``column`` (NULLs ignored): ``item``, ``estimate``.
+
+    Memory per task is ``O(k)`` counters plus one batch; the final aggregate
+    sees at most ``k`` rows per task.
+    """
+    schema = StructType([StructField("item", StringType()), StructField("estimate", LongType())])
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        for batch in batches:
+            values = batch[column].dropna()
+            if values.empty:
+                continue
+            counts = _prune(counts.add(values.value_counts(), fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({"item": counts.index.astype(str), "estimate": counts.values.astype("int64")})
+
+    partial = df.select(column).mapInPandas(summarise, schema)
+    return partial.groupBy("item").agg(F.sum("estimate").alias("estimate"))
