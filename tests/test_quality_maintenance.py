@@ -62,3 +62,10 @@ def test_daily_build_equals_one_day_of_backfill(spark, odd, scratch):
     assert sorted(daily.collect()) == sorted(backfill.collect())
     sessions = spark.read.parquet(f"{scratch}/daily-{day}/session").agg(F.sum("session_event_cnt")).first()[0]
     assert sessions == read_daily_shard(spark, source, day).count()
+
+
+def test_marts_reconcile_with_the_export(spark, root):
+    from clickmart.plans import reconciliation
+
+    df = reconciliation.mart_reconciliation_job(spark, root)
+    assert_matches_sql(df, root, (SQL_DIR / "mart_reconciliation.sql").read_text())
