@@ -5,10 +5,14 @@ Positions, next and previous rows are window functions over
 one task, and the export has such keys: all rows without a device id share
 the NULL session key, and a monitoring device sends a tenth of all rows.
 
-``sequence_within`` therefore splits hot keys.  One cheap aggregate counts
-rows per key; keys above ``hot_key_rows`` (at most ``total / hot_key_rows`` of
-them, so the table has a proven size bound and is broadcast) are cut into
-chunks of about ``chunk_rows`` rows by ranges of the leading order column.
+``sequence_within`` therefore splits hot keys.  A sample of the rows (about
+a hundred rows per ``hot_key_rows``) is counted per key; keys whose estimate
+exceeds ``hot_key_rows`` (at most ``total / hot_key_rows`` of them, so the
+table has a proven size bound and is broadcast) are cut into chunks of
+about ``chunk_rows`` rows by ranges of the leading order column.  Detection
+only decides where work is split, never the result: a key that is chunked
+or not gets exactly the same positions, so an estimate is enough and the
+detection shuffle stays small however many keys there are.
 The window runs per ``(key, chunk)``.  A small per-chunk table (row count,
 first and last row) then supplies each chunk's position offset and the row
 just before and after it, so positions and neighbours are exactly those of
@@ -25,6 +29,9 @@ from pyspark.sql import functions as F
 CHUNK = "_seq_chunk"
 DEFAULT_HOT_KEY_ROWS = 2_000_000
 DEFAULT_CHUNK_ROWS = 1_000_000
+# Expected sampled rows of a key right at the hot threshold.
+DETECTION_SAMPLE_ROWS = 200
+NULL_TIME_CHUNK = -(2**62)
 
 _HOT_KEY = "_seq_hot_key"
 _N_CHUNKS = "_seq_n_chunks"
@@ -64,10 +71,12 @@ def assign_chunks(
     hot = [_hot(i) for i in range(len(keys))]
     if hot_key_rows is None:
         return df.withColumn(CHUNK, F.lit(None).cast("long"))
+    fraction = min(1.0, DETECTION_SAMPLE_ROWS / hot_key_rows)
+    sampled = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=17)
     stats = (
-        df.groupBy(*[F.col(k).alias(h) for k, h in zip(keys, hot)])
+        sampled.groupBy(*[F.col(k).alias(h) for k, h in zip(keys, hot)])
         .agg(
-            F.count(F.lit(1)).alias("_n"),
+            (F.count(F.lit(1)) / F.lit(fraction)).alias("_n"),
             F.min(time_col).alias(_LO),
             F.max(time_col).alias("_hi"),
         )
@@ -81,10 +90,12 @@ def assign_chunks(
     )
     # At most (rows / hot_key_rows) keys qualify, so the broadcast side is bounded.
     tagged = df.join(F.broadcast(stats), _key_match(df, keys, stats), "left")
+    # Rows outside the sampled time range get chunks below 0 or above the
+    # last; NULL times sort first, so they take the lowest chunk of all.
     offset = (F.col(time_col) - F.col(_LO)).cast("double") / F.col(_SPAN)
     chunk = F.when(
         F.col(_N_CHUNKS).isNotNull(),
-        F.coalesce(F.floor(offset * F.col(_N_CHUNKS)), F.lit(-1)),
+        F.coalesce(F.floor(offset * F.col(_N_CHUNKS)), F.lit(NULL_TIME_CHUNK)),
     )
     return tagged.withColumn(CHUNK, chunk.cast("long")).drop(*hot, _N_CHUNKS, _LO, _SPAN)
 

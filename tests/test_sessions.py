@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickmart.operators import aggregates as agg
 from clickmart.plans import sessions
@@ -51,3 +52,17 @@ def test_chunked_orders_equal_plain_windows(spark, odd):
     _same(agg.event_order(ev, excluded, hot_key_rows=None), agg.event_order(ev, excluded, hot_key_rows=5, chunk_rows=3))
     _same(agg.page_sequence(ev, hot_key_rows=None), agg.page_sequence(ev, hot_key_rows=4, chunk_rows=2))
     _same(agg.inactivity_sessions(ev, hot_key_rows=None), agg.inactivity_sessions(ev, hot_key_rows=20, chunk_rows=7))
+
+
+def test_sampled_detection_splits_the_monitoring_device(spark, odd):
+    # A threshold above the sample size makes detection work on a sample.
+    from clickmart.operators.sequence import CHUNK, DETECTION_SAMPLE_ROWS, assign_chunks
+
+    ev = events(spark, odd).where("user_pseudo_id IS NOT NULL")
+    threshold = 2 * DETECTION_SAMPLE_ROWS
+    chunked = assign_chunks(ev, "user_pseudo_id", "event_timestamp", hot_key_rows=threshold, chunk_rows=100)
+    assert chunked.where(F.col(CHUNK).isNotNull()).select("user_pseudo_id").distinct().count() >= 1
+    _same(
+        agg.inactivity_sessions(ev, hot_key_rows=None),
+        agg.inactivity_sessions(ev, hot_key_rows=threshold, chunk_rows=100),
+    )
