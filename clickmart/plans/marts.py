@@ -48,7 +48,13 @@ from clickmart.operators.columns import EVENT_MART_ATTRIBUTES, attribute_columns
 from clickmart.operators.joins import nth_page_url, null_safe_left_join
 from clickmart.operators.filters import exclude_auto_events, filter_page_views
 from clickmart.operators.sequence import DEFAULT_CHUNK_ROWS, DEFAULT_HOT_KEY_ROWS, sequence_within
-from clickmart.sources.events import load_mart_config, read_daily_shard, read_events, table_path
+from clickmart.sources.events import (
+    load_mart_config,
+    read_daily_shard,
+    read_events,
+    spread_small_input,
+    table_path,
+)
 from clickmart.sources.sinks import read_dated_mart, storage_location, write_dated_mart
 
 MICROS = 1e6
@@ -519,7 +525,7 @@ def _store_and_read(spark: SparkSession, df: DataFrame, out: str, as_of: dt.date
 def _mart_job(name: str, spark: SparkSession, root: str, as_of: dt.date | None, out: str | None) -> DataFrame:
     as_of = as_of or utc_today()
     cfg = load_mart_config(spark, root, as_of)
-    ev = read_events(spark, table_path(root, "web_events"))
+    ev = spread_small_input(read_events(spark, table_path(root, "web_events")))
     out = out or storage_location(spark, f"{name}_mart", root)
     return _store_and_read(spark, MARTS[name](ev, cfg), out, as_of)
 
@@ -566,6 +572,6 @@ def funnel_mart_daily_job(
     day = day or latest_shard(read_events(spark, path))
     if day is None:
         raise ValueError("the export holds no rows")
-    shard = read_daily_shard(spark, path, day)
+    shard = spread_small_input(read_daily_shard(spark, path, day))
     out = out or storage_location(spark, f"funnel_mart_daily-{day}", root)
     return _store_and_read(spark, funnel_mart_daily(shard, cfg), out, as_of)

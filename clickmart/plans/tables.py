@@ -11,11 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.config import MartConfig
-from clickmart.sources.events import load_mart_config, read_events, table_path
+from clickmart.sources.events import load_mart_config, read_events, spread_small_input, table_path
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
-    return read_events(spark, table_path(root, "web_events"))
+    """The export of ``root``, checked against the declared schema."""
+    return spread_small_input(read_events(spark, table_path(root, "web_events")))
 
 
 def config(spark: SparkSession, root: str, as_of: dt.date | None = None) -> MartConfig:

@@ -57,6 +57,21 @@ def read_daily_shard(spark: SparkSession, path: str, day: str, validate: bool =
     return read_events(spark, path, validate).where(F.col("event_date") == F.lit(day))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that has fewer splits than the session has cores.
+
+    A small export stored as one Parquet row group is one task, so every
+    lookup and parse after the scan would run on one core.  Below the
+    session's default parallelism the rows are dealt round-robin to that many
+    partitions; filters and column pruning still reach the scan.  Large
+    inputs, whose splits already outnumber the cores, are returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_live_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LIVE_SCHEMA).parquet(path)
 
