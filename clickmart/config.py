@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Automatically collected event names that the event mart leaves out.
 AUTO_EVENT_NAMES = (
@@ -47,15 +47,11 @@ class MartConfig:
     funnel_page: str = DEFAULT_FUNNEL_PAGE
     excluded_events: tuple[str, ...] = AUTO_EVENT_NAMES
     as_of: dt.date | None = None
-    extra: dict = field(default_factory=dict, compare=False)
 
     @property
     def counted_rules(self) -> tuple[KpiRule, ...]:
         return tuple(r for r in self.kpi_rules if r.kind == "kpi")
 
-    def with_as_of(self, as_of: dt.date | None) -> "MartConfig":
-        return MartConfig(self.kpi_rules, self.funnel_page, self.excluded_events, as_of)
-
     def rule(self, name: str) -> KpiRule:
         for r in self.kpi_rules:
             if r.name == name:
