@@ -62,22 +62,31 @@ def user_property_values(df: DataFrame, key: str) -> DataFrame:
     return df.select("event_timestamp", "user_pseudo_id", "event_name", user_property(key).alias("value"))
 
 
+def first_touch_source(prefix: str = "first_") -> list[Column]:
+    """Device OS and the device's first acquisition source, medium and campaign."""
+    return [
+        F.col("device.operating_system").alias("operating_system"),
+        F.col("traffic_source.source").alias(f"{prefix}source"),
+        F.col("traffic_source.medium").alias(f"{prefix}medium"),
+        F.col("traffic_source.name").alias(f"{prefix}campaign"),
+    ]
+
+
+def last_click_source(prefix: str = "session_") -> list[Column]:
+    """The session's last-click campaign source, medium, campaign, content and term."""
+    campaign = F.col("session_traffic_source_last_click.manual_campaign")
+    return [
+        campaign.getField("source").alias(f"{prefix}source"),
+        campaign.getField("medium").alias(f"{prefix}medium"),
+        campaign.getField("campaign_name").alias(f"{prefix}campaign"),
+        campaign.getField("content").alias(f"{prefix}content"),
+        campaign.getField("term").alias(f"{prefix}term"),
+    ]
+
+
 def traffic_source_columns(df: DataFrame) -> DataFrame:
     """Device OS, first-touch acquisition and last-click campaign as plain columns."""
-    campaign = F.col("session_traffic_source_last_click.manual_campaign")
-    return df.select(
-        "event_timestamp",
-        "user_pseudo_id",
-        F.col("device.operating_system").alias("operating_system"),
-        F.col("traffic_source.source").alias("first_source"),
-        F.col("traffic_source.medium").alias("first_medium"),
-        F.col("traffic_source.name").alias("first_campaign"),
-        campaign.getField("source").alias("session_source"),
-        campaign.getField("medium").alias("session_medium"),
-        campaign.getField("campaign_name").alias("session_campaign"),
-        campaign.getField("content").alias("session_content"),
-        campaign.getField("term").alias("session_term"),
-    )
+    return df.select("event_timestamp", "user_pseudo_id", *first_touch_source(), *last_click_source())
 
 
 def event_keys(df: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Data-quality operators over the raw export.
 
-Repeats are found by grouping on all twelve columns, nested bags included
-(compared element by element in stored order, NULL equal to NULL), so no
-digest can collide.  Bag checks use higher-order functions inside each row;
-only rows that actually have a finding are exploded.
+Operators that return rows (``duplicate_event_rows``) group on all twelve
+columns, nested bags included (compared element by element in stored order,
+NULL equal to NULL).  The per-shard health report only counts repeats, so it
+groups on a SHA-256 digest of the twelve columns instead and shuffles 32
+bytes per row rather than the row itself.  Bag checks use higher-order
+functions inside each row; only rows that actually have a finding are
+exploded.
 """
 
 from __future__ import annotations
@@ -45,8 +48,16 @@ def export_quality_report(ev: DataFrame) -> DataFrame:
         "null_or_empty_params": params.isNull() | (F.size(params) == 0),
         "repeated_key_rows": has_repeated_key("event_params") | has_repeated_key("user_properties"),
     }
-    distinct_rows = row_copies(ev).select(
-        "event_date", "copies", *[F.coalesce(c, F.lit(False)).alias(n) for n, c in flags.items()]
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in EVENT_COLUMNS])), 256)
+    # Copies agree on every column, so the flags are equal within a digest.
+    distinct_rows = (
+        ev.select(
+            "event_date",
+            digest.alias("_digest"),
+            *[F.coalesce(c, F.lit(False)).alias(n) for n, c in flags.items()],
+        )
+        .groupBy("event_date", "_digest", *flags)
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
     return distinct_rows.groupBy("event_date").agg(
         F.sum("copies").alias("rows"),
