@@ -60,7 +60,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, check_every: int = 10
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, check_every: int = 5
 ) -> DataFrame:
     """``node``, ``rank``: the PageRank fixed point of a weighted directed graph.
 

@@ -62,14 +62,16 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
     A small export stored as one Parquet row group is one task, so every
     lookup and parse after the scan would run on one core.  Below the
-    session's default parallelism the rows are dealt round-robin to that many
-    partitions; filters and column pruning still reach the scan.  Large
-    inputs, whose splits already outnumber the cores, are returned unchanged.
+    session's default parallelism the rows are hashed on time and device to
+    that many partitions (deterministic, so a retried task gets the same
+    rows, and a busy device is spread too); filters and column pruning still
+    reach the scan.  Large inputs, whose splits already outnumber the cores,
+    are returned unchanged.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, F.xxhash64("event_timestamp", "user_pseudo_id"))
 
 
 def read_live_events(spark: SparkSession, path: str) -> DataFrame:

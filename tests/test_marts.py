@@ -53,3 +53,13 @@ def test_page_mart_landing_and_exit(spark, root):
     )
     assert per.where("landing != 1").count() == 0
     assert per.where("(n > 1 AND last != 1) OR (n = 1 AND last != 0)").count() == 0
+
+
+@pytest.mark.parametrize("name", ["user", "session", "page", "event", "funnel"])
+def test_repartitioning_the_input_changes_nothing(spark, odd, name):
+    cfg = load_mart_config(spark, odd, TODAY)
+    ev = read_events(spark, table_path(odd, "web_events"))
+    once = marts.MARTS[name](ev, cfg)
+    shuffled = marts.MARTS[name](ev.repartition(5, "event_name"), cfg)
+    assert once.exceptAll(shuffled).count() == 0
+    assert shuffled.exceptAll(once).count() == 0
