@@ -99,7 +99,11 @@ def pagerank(
     while True:
         current = x
         for _ in range(check_every):
-            flow = current.join(norm, "node").groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("x") * F.col("p")).alias("_in"))
+            flow = (
+                current.join(norm, "node")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.sum(F.col("x") * F.col("p")).alias("_in"))
+            )
             current = nodes.join(flow, "node", "left").select(
                 "node", (teleport + F.coalesce(F.col("_in"), F.lit(0.0))).alias("x")
             )

@@ -129,22 +129,21 @@ def sequence_within(
     chunked = assign_chunks(df, key, order[0], hot_key_rows, chunk_rows)
     w = Window.partitionBy(*keys, CHUNK).orderBy(*[F.col(c).asc_nulls_first() for c in cols])
 
-    out = chunked.withColumn("_seq_local", F.row_number().over(w)).withColumn(
-        "_seq_next_in", F.lead(F.lit(1)).over(w).isNotNull()
-    )
-    for c in carry:
-        out = out.withColumn(f"_seq_next_{c}", F.lead(c).over(w))
+    inside = [
+        F.row_number().over(w).alias("_seq_local"),
+        F.lead(F.lit(1)).over(w).isNotNull().alias("_seq_next_in"),
+        *[F.lead(c).over(w).alias(f"_seq_next_{c}") for c in carry],
+    ]
     if count:
         whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        out = out.withColumn("_seq_count_in", F.count(F.lit(1)).over(whole))
+        inside.append(F.count(F.lit(1)).over(whole).alias("_seq_count_in"))
     if prev:
-        out = out.withColumn("_seq_prev_in", F.lag(F.lit(1)).over(w).isNotNull())
-        for c in carry:
-            out = out.withColumn(f"_seq_prev_{c}", F.lag(c).over(w))
+        inside.append(F.lag(F.lit(1)).over(w).isNotNull().alias("_seq_prev_in"))
+        inside += [F.lag(c).over(w).alias(f"_seq_prev_{c}") for c in carry]
+    out = chunked.select("*", *inside)
 
-    if hot_key_rows is None:
-        bounds = None
-    else:
+    split = hot_key_rows is not None
+    if split:
         row = F.struct(*[F.col(c) for c in cols])
         per_chunk = (
             chunked.where(F.col(CHUNK).isNotNull())
@@ -156,13 +155,12 @@ def sequence_within(
             )
         )
         cw = Window.partitionBy(*hot).orderBy("_seq_c")
+        earlier = cw.rowsBetween(Window.unboundedPreceding, -1)
         # One row per chunk of a hot key: bounded by rows / chunk_rows + hot keys.
         bounds = per_chunk.select(
             *hot,
             "_seq_c",
-            F.coalesce(
-                F.sum("_seq_rows").over(cw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ).alias("_seq_offset"),
+            F.coalesce(F.sum("_seq_rows").over(earlier), F.lit(0)).alias("_seq_offset"),
             F.lead("_seq_first").over(cw).alias("_seq_after"),
             F.lag("_seq_last").over(cw).alias("_seq_before"),
             F.sum("_seq_rows").over(Window.partitionBy(*hot)).alias("_seq_total"),
@@ -173,8 +171,6 @@ def sequence_within(
             "left",
         )
 
-    split = bounds is not None
-
     def edge(name: str, field: str | None = None) -> Column:
         # The row just before or after this chunk; NULL for normal keys.
         if not split:
@@ -182,27 +178,24 @@ def sequence_within(
         return F.col(name) if field is None else F.col(name).getField(field)
 
     offset = F.coalesce(F.col("_seq_offset"), F.lit(0)) if split else F.lit(0)
-    result = out.withColumn("seq_pos", (F.col("_seq_local") + offset).cast("long")).withColumn(
-        "seq_has_next", F.col("_seq_next_in") | edge("_seq_after").isNotNull()
-    )
-    for c in carry:
-        result = result.withColumn(
-            f"next_{c}",
-            F.when(F.col("_seq_next_in"), F.col(f"_seq_next_{c}")).otherwise(edge("_seq_after", c)),
-        )
+    final = [
+        (F.col("_seq_local") + offset).cast("long").alias("seq_pos"),
+        (F.col("_seq_next_in") | edge("_seq_after").isNotNull()).alias("seq_has_next"),
+        *[
+            F.when(F.col("_seq_next_in"), F.col(f"_seq_next_{c}")).otherwise(edge("_seq_after", c)).alias(f"next_{c}")
+            for c in carry
+        ],
+    ]
     if count:
         total = F.coalesce(F.col("_seq_total"), F.col("_seq_count_in")) if split else F.col("_seq_count_in")
-        result = result.withColumn("seq_count", total.cast("long"))
+        final.append(total.cast("long").alias("seq_count"))
     if prev:
-        result = result.withColumn("seq_has_prev", F.col("_seq_prev_in") | edge("_seq_before").isNotNull())
-        for c in carry:
-            result = result.withColumn(
-                f"prev_{c}",
-                F.when(F.col("_seq_prev_in"), F.col(f"_seq_prev_{c}")).otherwise(edge("_seq_before", c)),
-            )
-    drop = ["_seq_local", "_seq_next_in", "_seq_prev_in", "_seq_count_in", "_seq_total", *hot, "_seq_c", "_seq_offset", "_seq_after", "_seq_before"]
-    drop += [f"_seq_next_{c}" for c in carry] + [f"_seq_prev_{c}" for c in carry]
-    return result.drop(*[d for d in drop if d in result.columns])
+        final.append((F.col("_seq_prev_in") | edge("_seq_before").isNotNull()).alias("seq_has_prev"))
+        final += [
+            F.when(F.col("_seq_prev_in"), F.col(f"_seq_prev_{c}")).otherwise(edge("_seq_before", c)).alias(f"prev_{c}")
+            for c in carry
+        ]
+    return out.select(*df.columns, CHUNK, *final)
 
 
 def running_count(

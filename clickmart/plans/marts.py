@@ -218,7 +218,9 @@ def page_views_ordered(
         *extra,
     )
     # Ties in time are broken by every other column, so the order is total.
-    tiebreak = ["page_title", "page_location", "user_key", *[c for c in rows.columns if c not in (*per, "session_key", "event_timestamp", "page_title", "page_location", "user_key")]]
+    first = ["page_title", "page_location", "user_key"]
+    fixed = (*per, "session_key", "event_timestamp", *first)
+    tiebreak = [*first, *[c for c in rows.columns if c not in fixed]]
     seq = sequence_within(
         rows,
         [*per, "session_key"],

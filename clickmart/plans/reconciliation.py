@@ -54,7 +54,15 @@ def mart_reconciliation(ev: DataFrame, cfg: MartConfig) -> DataFrame:
     out = source
     for part in (session, user, page, landing, event, funnel, daily):
         out = out.join(part, "event_date", "left")
-    zero = ["session_event_sum", "user_event_sum", "page_mart_rows", "bad_landing_sessions", "event_mart_rows", "funnel_rows", "funnel_daily_rows"]
+    zero = [
+        "session_event_sum",
+        "user_event_sum",
+        "page_mart_rows",
+        "bad_landing_sessions",
+        "event_mart_rows",
+        "funnel_rows",
+        "funnel_daily_rows",
+    ]
     out = out.fillna(0, subset=zero)
     consistent = (
         (F.col("session_event_sum") == F.col("export_rows"))
