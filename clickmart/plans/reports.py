@@ -394,6 +394,74 @@ def calc_to_purchase_time(ev: DataFrame, cfg: MartConfig) -> DataFrame:
     )
 
 
+def funnel_step_conversion_daily(ev: DataFrame, cfg: MartConfig) -> DataFrame:
+    """Sessions reaching each application step per product and UTC day of the event.
+
+    ``share_of_product`` divides by the product's application sessions that
+    day, so a funnel can be watched over time.
+    """
+    rows = _funnel_sessions(ev, cfg).withColumn("day", utc_day(F.col("event_timestamp")))
+    at_step = (
+        rows.groupBy("day", "insurance_name", "funnel_step", "session_key")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("day", "insurance_name", "funnel_step")
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )
+    per_product = (
+        rows.groupBy("day", "insurance_name", "session_key")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("day", "insurance_name")
+        .agg(F.count(F.lit(1)).alias("_product_sessions"))
+    )
+    return at_step.join(per_product, ["day", "insurance_name"]).select(
+        "day",
+        "insurance_name",
+        "funnel_step",
+        "sessions",
+        (F.col("sessions").cast("double") / F.col("_product_sessions")).alias("share_of_product"),
+    )
+
+
+def campaign_funnel_report(ev: DataFrame, cfg: MartConfig) -> DataFrame:
+    """Per last-click (source, medium): sessions, application sessions and sign-up sessions.
+
+    A session counts under every channel its rows carry; application means a
+    row on an application-in-progress page, sign-up a row meeting the
+    purchase rule.
+    """
+    campaign = F.col("session_traffic_source_last_click.manual_campaign")
+    title = event_param_string("page_title")
+    per_session = (
+        with_device(ev)
+        .groupBy(
+            campaign.getField("source").alias("source"),
+            campaign.getField("medium").alias("medium"),
+            session_key().alias("session_key"),
+        )
+        .agg(
+            F.max(F.coalesce(title.like(cfg.funnel_page), F.lit(False))).alias("_applied"),
+            F.max(_meets(cfg, "purchase")).alias("_signed"),
+        )
+    )
+    return (
+        per_session.groupBy("source", "medium")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_if("_applied").alias("application_sessions"),
+            F.count_if("_signed").alias("signup_sessions"),
+        )
+        .select(
+            "source",
+            "medium",
+            "sessions",
+            "application_sessions",
+            "signup_sessions",
+            (F.col("application_sessions").cast("double") / F.col("sessions")).alias("application_rate"),
+            (F.col("signup_sessions").cast("double") / F.col("sessions")).alias("signup_rate"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- cohorts
 
 
@@ -503,3 +571,13 @@ def calc_to_purchase_time_job(spark: SparkSession, root: str) -> DataFrame:
 def user_retention_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
     """Weekly device retention cohorts."""
     return user_retention_cohorts(events(spark, root))
+
+
+def funnel_step_conversion_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    """Step reach per product and day."""
+    return funnel_step_conversion_daily(events(spark, root), config(spark, root))
+
+
+def campaign_funnel_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Application and sign-up sessions per last-click channel."""
+    return campaign_funnel_report(events(spark, root), config(spark, root))

@@ -29,6 +29,8 @@ NAMES = [
     "funnel_step_timing",
     "calc_to_purchase_time",
     "user_retention_cohorts",
+    "funnel_step_conversion_daily",
+    "campaign_funnel_report",
 ]
 
 
