@@ -72,9 +72,9 @@ def pagerank(
     Because dangling rank and teleport are both spread uniformly, the fixed
     point is the normalised solution of ``x = damping * M x + (1 - damping) / N``
     where ``M`` simply has no column for dangling nodes.  That iteration needs
-    no global sum, so each step is one join and one aggregate (ranks and
-    edges stay partitioned by node, leaving the aggregate as the only
-    shuffle); the vector is normalised once at the end.  Iterates until the
+    no global sum, so each step is one join and one aggregate (edge flow and
+    a teleport row per node summed together); the vector is normalised once
+    at the end.  Iterates until the
     L1 change over ``check_every`` steps is below ``tol``.
     """
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
@@ -94,19 +94,16 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    teleport = F.lit((1 - damping) / n)
+    seeds = nodes.select("node", F.lit((1 - damping) / n).alias("_m"))
     x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
     while True:
         current = x
         for _ in range(check_every):
-            flow = (
-                current.join(norm, "node")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("x") * F.col("p")).alias("_in"))
-            )
-            current = nodes.join(flow, "node", "left").select(
-                "node", (teleport + F.coalesce(F.col("_in"), F.lit(0.0))).alias("x")
+            # Flow along edges plus one teleport row per node, summed per node.
+            flow = current.join(norm, "node").select(
+                F.col("dst").alias("node"), (F.col("x") * F.col("p")).alias("_m")
             )
+            current = flow.unionByName(seeds).groupBy("node").agg(F.sum("_m").alias("x"))
         current = current.checkpoint()
         delta = current.alias("c").join(x.alias("o"), "node").agg(F.sum(F.abs(F.col("c.x") - F.col("o.x")))).first()[0]
         x = current
