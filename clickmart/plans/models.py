@@ -62,7 +62,11 @@ def device_features(ev: DataFrame, cfg: MartConfig) -> DataFrame:
 
 def _standardised(features: DataFrame, names: tuple[str, ...]) -> DataFrame:
     logged = features.select("user_pseudo_id", *[F.log1p(F.col(c).cast("double")).alias(c) for c in names])
-    stats = logged.agg(*[F.avg(c).alias(f"m_{c}") for c in names], *[F.stddev_pop(c).alias(f"s_{c}") for c in names]).first()
+    # Two numbers per feature reach the driver: the mean and population deviation.
+    stats = logged.agg(
+        *[F.avg(c).alias(f"m_{c}") for c in names],
+        *[F.stddev_pop(c).alias(f"s_{c}") for c in names],
+    ).first()
     cols = []
     for c in names:
         sd = stats[f"s_{c}"] or 0.0
@@ -110,13 +114,12 @@ def visitor_segments(ev: DataFrame, cfg: MartConfig, k: int = 5, seed: int = 7)
         centroids = [by_segment.get(i, centroids[i]) for i in range(len(centroids))]
     order = sorted(range(len(centroids)), key=lambda i: centroids[i])
     renumber = F.coalesce(*[F.when(F.col("segment") == old, F.lit(new)) for new, old in enumerate(order)])
-    distance = F.sqrt(
-        sum(
-            (F.col(c) - F.coalesce(*[F.when(F.col("segment") == i, F.lit(float(centroids[i][j]))) for i in range(len(centroids))]))
-            ** 2
-            for j, c in enumerate(names)
-        )
-    )
+
+    def own_centroid(j: int) -> Column:
+        # Feature j of the centroid of the row's own segment.
+        return F.coalesce(*[F.when(F.col("segment") == i, F.lit(float(c[j]))) for i, c in enumerate(centroids)])
+
+    distance = F.sqrt(sum((F.col(c) - own_centroid(j)) ** 2 for j, c in enumerate(names)))
     return assigned.select("user_pseudo_id", renumber.cast("int").alias("segment"), distance.alias("distance"))
 
 
