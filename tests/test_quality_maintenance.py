@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
@@ -69,3 +70,19 @@ def test_marts_reconcile_with_the_export(spark, root):
 
     df = reconciliation.mart_reconciliation_job(spark, root)
     assert_matches_sql(df, root, (SQL_DIR / "mart_reconciliation.sql").read_text())
+
+
+def test_ingest_refuses_a_mistyped_or_missing_column(spark, sf001, scratch):
+    from clickmart.sources.events import read_events
+
+    good = spark.read.parquet(f"{sf001}/web_events.parquet").limit(5)
+    # Made-up broken copies of the export: a timestamp stored as text, and a dropped column.
+    mistyped = f"{scratch}/broken-type"
+    good.withColumn("event_timestamp", F.col("event_timestamp").cast("string")).write.mode("overwrite").parquet(mistyped)
+    missing = f"{scratch}/broken-missing"
+    good.drop("user_properties").write.mode("overwrite").parquet(missing)
+    with pytest.raises(ValueError, match="event_timestamp"):
+        maintenance.ingest_event_export(spark, mistyped, f"{scratch}/never-written-1")
+    with pytest.raises(ValueError, match="missing column user_properties"):
+        read_events(spark, missing)
+    assert not os.path.exists(f"{scratch}/never-written-1")
