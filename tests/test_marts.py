@@ -63,3 +63,20 @@ def test_repartitioning_the_input_changes_nothing(spark, odd, name):
     shuffled = marts.MARTS[name](ev.repartition(5, "event_name"), cfg)
     assert once.exceptAll(shuffled).count() == 0
     assert shuffled.exceptAll(once).count() == 0
+
+
+def test_daily_funnels_add_up_to_the_whole_funnel(spark, odd):
+    from functools import reduce
+
+    from clickmart.sources.events import read_daily_shard
+
+    cfg = load_mart_config(spark, odd, TODAY)
+    path = table_path(odd, "web_events")
+    whole = marts.funnel_mart(read_events(spark, path), cfg)
+    days = sorted(r[0] for r in read_events(spark, path).select("event_date").distinct().collect())
+    daily = reduce(
+        lambda a, b: a.unionByName(b),
+        [marts.funnel_mart_daily(read_daily_shard(spark, path, d), cfg) for d in days],
+    )
+    assert whole.exceptAll(daily).count() == 0
+    assert daily.exceptAll(whole).count() == 0
