@@ -16,11 +16,11 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.llm.rows import carried, restored, texts_of, with_row
 from clickmart.llm.storage import stored
 
 #: Lower-cases A-Z and turns every other ASCII character but letters and digits into a space.
@@ -97,20 +97,25 @@ def _parts(benchmark: DataFrame) -> Iterator[list[tuple[int, list[bytes]]]]:
 
 
 def contamination(
-    documents: DataFrame, benchmark: DataFrame, width: int = 13, percent: int = 5, columns: tuple[str, ...] = ("doc_id",)
+    documents: DataFrame,
+    benchmark: DataFrame,
+    width: int = 13,
+    percent: int = 5,
+    columns: dict[str, Column] | None = None,
 ) -> DataFrame:
     """How much of each document is benchmark text.
 
     A window holds ``width`` words in a row, or a whole item of fewer.  Returns
-    ``columns`` of ``documents``, then ``n_words``, ``n_hit`` (words inside any
+    ``columns`` (``doc_id`` unless given), then ``n_words``, ``n_hit`` (words inside any
     window), ``items`` (sorted distinct ``item_id`` as strings) and
     ``contaminated``: at least one word, and ``percent`` percent of them, are hit.
     NULL texts have no words; items without words or with a NULL text match
     nothing.  Rows that repeat are each judged alike.
     """
     state = "array<struct<start:long,size:long>>"
-    kept = documents.select(F.struct(*columns).alias("row"), F.col("text").cast("binary").alias("text"))
-    matched = kept.withColumns({"n_words": F.lit(0).cast("long"), "spans": F.array().cast(state), "items": F.array().cast("array<string>")})
+    matched = with_row(documents, columns or {"doc_id": F.col("doc_id")}).withColumns(
+        {"n_words": F.lit(0).cast("long"), "spans": F.array().cast(state), "items": F.array().cast("array<string>")}
+    )
     for number, part in enumerate(_parts(benchmark)):
         among = frozenset(word for _, words in part for word in words)
         counts = {bytes(row.word): row.texts for row in _word_counts(documents, among).collect()}
@@ -119,7 +124,7 @@ def contamination(
         def match(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sizes, spans, items = [], batch.column("spans").to_pylist(), batch.column("items").to_pylist()
-                for row, text in enumerate(batch.column("text")):
+                for row, text in enumerate(texts_of(batch)):
                     words = words_of(text.as_py())
                     sizes.append(len(words))
                     more, found_in = shared.value.match(words)
@@ -163,5 +168,5 @@ def contamination(
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, width: int = 13, percent: int = 5) -> DataFrame:
     """The documents that are not contaminated, with their columns."""
-    judged = contamination(documents, benchmark, width, percent, tuple(documents.columns))
-    return judged.where("NOT contaminated").select(*documents.columns)
+    judged = contamination(documents, benchmark, width, percent, carried(documents)).where("NOT contaminated")
+    return restored(judged, documents)

@@ -193,30 +193,58 @@ def _confirmed(documents: DataFrame, nodes: DataFrame, clusters: DataFrame, widt
     return _links(blocks, ["cluster", "low", "high"], np.dtype(np.uint64), percent)
 
 
-def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
-    """Components of documents whose sets of ``width``-word shingles are alike.
-
-    Two documents are linked if their intersection holds at least ``percent``
-    percent of their union.  Returns a row per document: ``doc_id``,
-    ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over links)
-    and ``kept`` (whether it is that document).  A text without words, or NULL, has
-    no links.  Rows that repeat a ``doc_id`` are compared as documents of their
-    own and kept or dropped together if equal.
-    """
+def _placed(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_shingles`` and ``component`` (NULL without words) per row."""
     rows = stored(_sketches(documents, width), "sketches")
     nodes = stored(
         rows.where("node IS NOT NULL")
         .groupBy("node")
-        .agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch")),
+        .agg(
+            F.min(F.struct("doc_id", "text_hash")).alias("first"),
+            F.first("keys").alias("keys"),
+            F.first("sketch").alias("sketch"),
+        ),
         "nodes",
     )
     clusters = _components(_candidates(nodes, percent))
     components = _components(_confirmed(documents, nodes, clusters, width, percent))
-    placed = rows.select("doc_id", "n_shingles", "node").join(components, "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
-    smallest = placed.where("node IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return (
+        rows.select("doc_id", "text_hash", "n_shingles", "node")
+        .join(components, "node", "left")
+        .select("doc_id", "text_hash", "n_shingles", F.coalesce("component", "node").alias("component"))
+    )
+
+
+def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
+    """Components of documents whose sets of ``width``-word shingles are alike.
+
+    Two documents are linked if their intersection holds at least ``percent``
+    percent of their union.  Returns a row per document: ``doc_id``,
+    ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over links)
+    and ``kept`` (whether it is that document).  A text without words, or NULL, has
+    no links.  Rows that repeat a ``doc_id`` are compared as documents of their own.
+    """
+    placed = _placed(documents, width, percent)
+    smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    component_id = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
     return (
         placed.join(smallest, "component", "left")
-        .withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
+        .withColumn("component_id", component_id)
         .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
     )
+
+
+def without_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
+    """One document of each component, with its columns, and every text without words.
+
+    The one with the smallest ``doc_id`` stays (a NULL only where all are NULL).
+    Rows equal in ``doc_id`` and ``text`` are one document and share its fate.
+    """
+    placed = _placed(documents, width, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))
+    one_each = placed.where("component IS NOT NULL").groupBy("component").agg(first.alias("first"))
+    alone = placed.where("component IS NULL").select("doc_id", "text_hash").distinct()
+    stay = one_each.select("first.doc_id", "first.text_hash").union(alone)
+    stay = stored(stay.toDF("_id", "_hash"), "stay")
+    same = documents["doc_id"].eqNullSafe(stay["_id"]) & (F.xxhash64(documents["text"]) == stay["_hash"])
+    return documents.join(stay, same, "left_semi")
