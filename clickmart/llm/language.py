@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from clickmart.llm.sampling import labelled_sample
 
-WINDOW = 256
-WIDTHS = (2, 3, 4)
-FILTERS = 16
+#: Filters of each width, in bytes.
+WIDTHS = {2: 8, 3: 12, 4: 12}
+WIDEST = max(WIDTHS)
 EMBEDDING = 8
+#: Places of a filter in a window, a power of two.
+PLACES = 256
+WINDOW = PLACES + WIDEST - 1
 #: Windows in one matrix product.
-BATCH = 256
+BATCH = 64
 
 
 class ByteNetwork:
@@ -30,11 +33,14 @@ class ByteNetwork:
 
     def __init__(self, languages: list[str], seed: int = 5):
         draw = np.random.default_rng(seed)
-        normal = lambda *shape: draw.normal(0, shape[0] ** -0.5, shape).astype(np.float32)
+        widths = np.repeat(list(WIDTHS), list(WIDTHS.values()))
+        #: All filters have the widest shape; the bytes beyond their own width weigh nothing.
+        self.used = (np.arange(WIDEST * EMBEDDING)[:, None] < widths * EMBEDDING).astype(np.float32)
+        filters = draw.normal(0, 1, self.used.shape) * self.used / np.sqrt(widths * EMBEDDING)
+        output = draw.normal(0, len(widths) ** -0.5, (len(widths), len(languages)))
+        parts = (draw.normal(0, 1, (256, EMBEDDING)), filters, output, np.zeros(len(languages)))
         self.languages = languages
-        self.weights = [draw.normal(0, 1, (256, EMBEDDING)).astype(np.float32)]
-        self.weights += [normal(width * EMBEDDING, FILTERS) for width in WIDTHS]
-        self.weights += [normal(FILTERS * len(WIDTHS), len(languages)), np.zeros(len(languages), np.float32)]
+        self.weights = [part.astype(np.float32) for part in parts]
 
     @staticmethod
     def windows(text: bytes) -> np.ndarray:
@@ -42,63 +48,55 @@ class ByteNetwork:
         rows = max(1, -(-len(text) // WINDOW))
         return np.frombuffer(text.ljust(rows * WINDOW), np.uint8).reshape(rows, WINDOW)
 
-    def _columns(self, embedded: np.ndarray, width: int) -> np.ndarray:
-        """Each position's ``width`` embedded bytes side by side, without copying."""
-        n, _, size = embedded.shape
-        a, b, c = embedded.strides
-        return np.lib.stride_tricks.as_strided(embedded, (n, WINDOW - width + 1, width * size), (a, b, c))
-
-    def forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
-        table, *filters, output, bias = self.weights
-        embedded = table[windows]
-        pooled, places = [], []
-        for width, weight in zip(WIDTHS, filters):
-            response = self._columns(embedded, width).reshape(-1, width * EMBEDDING) @ weight
-            response = response.reshape(len(windows), -1, FILTERS)
-            places.append(response.argmax(axis=1) if self.training else None)
-            pooled.append(response.max(axis=1))
-        features = np.maximum(np.concatenate(pooled, axis=1), 0)
-        scores = features @ output + bias
-        scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True)), features, places, embedded
+    def _inputs(self, windows: np.ndarray) -> np.ndarray:
+        """The embedded bytes under a filter, for each of its places."""
+        embedded = self.weights[0][windows]
+        shape = (len(windows), PLACES, WIDEST * EMBEDDING)
+        return np.lib.stride_tricks.as_strided(embedded, shape, embedded.strides)
 
-    training = False
+    def _softmax(self, highest: np.ndarray) -> np.ndarray:
+        scores = np.maximum(highest, 0) @ self.weights[2] + self.weights[3]
+        scores -= scores.max(axis=1, keepdims=True)
+        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
-        parts = [self.forward(windows[i : i + BATCH])[0] for i in range(0, len(windows), BATCH)]
-        return np.concatenate(parts)
+        found = []
+        for start in range(0, len(windows), BATCH):
+            inputs = self._inputs(windows[start : start + BATCH])
+            response = (inputs.reshape(-1, inputs.shape[2]) @ self.weights[1]).reshape(*inputs.shape[:2], -1)
+            while response.shape[1] > 1:
+                half = response.shape[1] // 2
+                response = np.maximum(response[:, :half], response[:, half:])
+            found.append(response[:, 0])
+        return self._softmax(np.concatenate(found))
 
     def _gradients(self, windows: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
-        table, *filters, output, _ = self.weights
-        logs, features, places, embedded = self.forward(windows)
-        error = np.exp(logs)
+        table, filters, output, _ = self.weights
+        inputs = self._inputs(windows)
+        response = inputs @ filters
+        places, highest = response.argmax(axis=1), response.max(axis=1)
+        error = np.exp(self._softmax(highest))
         error[np.arange(len(windows)), wanted] -= 1
         error /= len(windows)
-        back = (error @ output.T) * (features > 0)
-        embedding, by_filter = np.zeros_like(table), []
+        back = (error @ output.T) * (highest > 0)
+        # Only the place of a filter's highest response passes the error on.
         rows = np.arange(len(windows))[:, None]
-        for k, (width, weight) in enumerate(zip(WIDTHS, filters)):
-            own = back[:, k * FILTERS : (k + 1) * FILTERS]
-            # Only the place of a filter's highest response passes the error on.
-            inputs = self._columns(embedded, width)[rows, places[k]]
-            by_filter.append(np.einsum("nfi,nf->if", inputs, own))
-            to_bytes = own[:, :, None] * weight.T[None]
-            for j in range(width):
-                np.add.at(embedding, windows[rows, places[k] + j], to_bytes[:, :, j * EMBEDDING : (j + 1) * EMBEDDING])
-        return [embedding, *by_filter, features.T @ error, error.sum(axis=0)]
+        by_filter = np.einsum("nfi,nf->if", inputs[rows, places], back) * self.used
+        to_bytes = (back[:, :, None] * filters.T).reshape(-1, EMBEDDING)
+        under = windows[rows[:, :, None], places[:, :, None] + np.arange(WIDEST)].ravel()
+        embedding = np.stack([np.bincount(under, column, 256) for column in to_bytes.T], axis=1)
+        return [embedding, by_filter, np.maximum(highest, 0).T @ error, error.sum(axis=0)]
 
     def train(self, windows: np.ndarray, wanted: np.ndarray, steps: int = 600, rate: float = 0.01) -> ByteNetwork:
         draw = np.random.default_rng(6)
         first = [np.zeros_like(w) for w in self.weights]
         second = [np.zeros_like(w) for w in self.weights]
-        self.training = True
         for step in range(1, steps + 1):
             some = draw.integers(0, len(windows), 128)
             for w, g, a, b in zip(self.weights, self._gradients(windows[some], wanted[some]), first, second):
                 a += 0.1 * (g - a)
                 b += 0.01 * (g * g - b)
                 w -= rate * (1 - step / (steps + 1)) * (a / (1 - 0.9**step)) / (np.sqrt(b / (1 - 0.99**step)) + 1e-8)
-        self.training = False
         return self
 
 
