@@ -18,9 +18,6 @@ AUTO_EVENT_NAMES = (
 # Page-title pattern (SQL LIKE) of an application-in-progress page.
 DEFAULT_FUNNEL_PAGE = "%청약진행%"
 
-# Config tables are small by nature; refuse anything that is not.
-MAX_CONFIG_ROWS = 1000
-
 
 @dataclass(frozen=True)
 class KpiRule:

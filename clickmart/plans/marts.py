@@ -52,7 +52,6 @@ from clickmart.sources.events import (
     load_mart_config,
     read_daily_shard,
     read_events,
-    spread_small_input,
     table_path,
 )
 from clickmart.sources.sinks import read_dated_mart, storage_location, write_dated_mart
@@ -520,14 +519,14 @@ def latest_shard(ev: DataFrame) -> str | None:
 
 
 def _store_and_read(spark: SparkSession, df: DataFrame, out: str, as_of: dt.date) -> DataFrame:
-    write_dated_mart(df, out)
+    write_dated_mart(df, out, as_of)
     return read_dated_mart(spark, out, df.schema).where(F.col("current_date") == F.lit(as_of))
 
 
 def _mart_job(name: str, spark: SparkSession, root: str, as_of: dt.date | None, out: str | None) -> DataFrame:
     as_of = as_of or utc_today()
     cfg = load_mart_config(spark, root, as_of)
-    ev = spread_small_input(read_events(spark, table_path(root, "web_events")))
+    ev = read_events(spark, table_path(root, "web_events"))
     out = out or storage_location(spark, f"{name}_mart", root)
     return _store_and_read(spark, MARTS[name](ev, cfg), out, as_of)
 
@@ -574,6 +573,6 @@ def funnel_mart_daily_job(
     day = day or latest_shard(read_events(spark, path))
     if day is None:
         raise ValueError("the export holds no rows")
-    shard = spread_small_input(read_daily_shard(spark, path, day))
+    shard = read_daily_shard(spark, path, day)
     out = out or storage_location(spark, f"funnel_mart_daily-{day}", root)
     return _store_and_read(spark, funnel_mart_daily(shard, cfg), out, as_of)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickmart.config import MAX_CONFIG_ROWS, KpiRule, MartConfig
+from clickmart.config import KpiRule, MartConfig
 from clickmart.schema import (
     AUTO_EVENT_NAMES_SCHEMA,
     EVENT_SCHEMA,
@@ -57,38 +57,14 @@ def read_daily_shard(spark: SparkSession, path: str, day: str, validate: bool =
     return read_events(spark, path, validate).where(F.col("event_date") == F.lit(day))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that has fewer splits than the session has cores.
-
-    A small export stored as one Parquet row group is one task, so every
-    lookup and parse after the scan would run on one core.  Below the
-    session's default parallelism the rows are hashed on time and device to
-    that many partitions (deterministic, so a retried task gets the same
-    rows, and a busy device is spread too); filters and column pruning still
-    reach the scan.  Large inputs, whose splits already outnumber the cores,
-    are returned unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, F.xxhash64("event_timestamp", "user_pseudo_id"))
-
-
 def read_live_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LIVE_SCHEMA).parquet(path)
 
 
-def _collect_config(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} holds more than {MAX_CONFIG_ROWS} rows; it is not a config table")
-    return rows
-
-
 def read_kpi_rules(spark: SparkSession, path: str) -> tuple[KpiRule, ...]:
     """KPI and funnel rules, in rule id order."""
     df = _read_declared(spark, path, KPI_RULES_SCHEMA, True)
-    rows = _collect_config(df, "kpi_rules")
+    rows = df.collect()
     rows.sort(key=lambda r: r["rule_id"])
     return tuple(
         KpiRule(
@@ -105,7 +81,7 @@ def read_kpi_rules(spark: SparkSession, path: str) -> tuple[KpiRule, ...]:
 
 def read_auto_event_names(spark: SparkSession, path: str) -> tuple[str, ...]:
     df = _read_declared(spark, path, AUTO_EVENT_NAMES_SCHEMA, True)
-    return tuple(sorted(r["event_name"] for r in _collect_config(df, "auto_event_names")))
+    return tuple(sorted(r["event_name"] for r in df.collect()))
 
 
 def load_mart_config(spark: SparkSession, root: str, as_of: dt.date | None = None) -> MartConfig:

@@ -1,15 +1,18 @@
 """Storing marts and tables.
 
-Dated marts are partitioned by ``current_date`` and written with dynamic
-partition overwrite, so a rerun for a build date replaces that date's rows
-and leaves every other date alone.
+Dated marts are partitioned by ``current_date``.  A build replaces the stored rows
+of the dates it stands for, also where it has no rows for them now, and leaves
+every other date alone.  Tables that stand for a whole export are replaced whole.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -24,8 +27,26 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str]) -
     )
 
 
-def write_dated_mart(df: DataFrame, path: str) -> None:
-    """Store a mart under its build date (column ``current_date``)."""
+def replace_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
+    """Replace the whole table at ``path``, also partitions that ``df`` has no rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_by).parquet(path)
+
+
+def write_dated_mart(df: DataFrame, path: str, first: dt.date, last: dt.date | None = None) -> None:
+    """Store a mart's rows for the build dates ``first`` to ``last`` (column ``current_date``).
+
+    Dates in between that are stored already are emptied first, because a
+    partition without new rows would keep its old ones.  A run that stops
+    part-way can be repeated.
+    """
+    spark = df.sparkSession
+    try:
+        stored = spark.read.parquet(path).select("current_date").distinct()
+        old = [r[0] for r in stored.where(F.col("current_date").cast("date").between(first, last or first)).collect()]
+    except AnalysisException:  # nothing is stored yet
+        old = []
+    for date in old:
+        df.drop("current_date").limit(0).write.mode("overwrite").parquet(f"{path}/current_date={date}")
     write_partitioned(df, path, "current_date")
 
 
