@@ -1,8 +1,8 @@
 """Find licence notices in documents with a positional index of rare words.
 
 The index holds a few notices as word sequences.  Every word of them has an
-inverse document frequency over the corpus, and each notice is looked up by its
-rarest word: where that stands in a document, the word's position in the notice
+inverse document frequency over the corpus, and each notice is looked up by the
+rarest word of its key phrase: where that stands in a document, the word's position in the notice
 says where the notice would begin.  There the rest is compared by position, and
 the notice's key phrase has to stand in its place word for word.
 
@@ -75,8 +75,9 @@ def word_weights(documents: DataFrame, vocabulary: list[str]) -> dict[str, float
 def _entry(notice: Notice, weights: dict[str, float]) -> Column:
     """A notice as the index has it, with its rarest word first in line."""
     text, key = notice.text.split(), notice.key.split()
-    rarest = max(range(len(text)), key=lambda k: (weights[text[k]], text[k], -k))
     key_at = next(k for k in range(len(text)) if text[k : k + len(key)] == key)
+    # Every place has the key phrase, so the rarest word of that finds them all.
+    rarest = max(range(key_at, key_at + len(key)), key=lambda k: (weights[text[k]], text[k], -k))
     total = sum(weights[w] for w in text) or 1.0
     return F.struct(
         F.lit(notice.label).alias("label"),
