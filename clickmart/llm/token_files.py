@@ -21,6 +21,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,9 @@ INDEX = np.dtype([("doc_id", "<i8"), ("end", "<i8")])
 CLOSING = np.dtype([("number", "<i8"), ("documents", "<i8")])
 #: Stands for a NULL ``doc_id`` in the index.
 NO_ID = np.iinfo(np.int64).min
-#: Runs of letters (all of them when a word is lower case) and runs of other ASCII characters.
+#: ASCII signs that no letter joins.
+SIGNS = frozenset("!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")
+#: Runs of letters and other characters beyond ASCII, and runs of ASCII signs and digits.
 PIECE = re.compile(r"[^\x00-@\[-`{-\x7f]+|[\x00-@\[-`{-\x7f]+")
 
 
@@ -46,7 +49,8 @@ class Encoder:
     in a row; each distinct word is then encoded once and remembered.
     """
 
-    REMEMBERED = 400_000
+    #: Words are put together from their pieces quickly; a new piece takes the tokenizer.
+    WORDS, PIECES = 300_000, 1_000_000
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -55,7 +59,12 @@ class Encoder:
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: An apostrophe or a special token may join letters and other characters.
+        self.joins = re.compile("|".join(["'", *special]))
+        self.special = re.compile("|".join(special) or "(?!)", re.IGNORECASE)
+        ids = [self.tokenizer.encode(letter, add_special_tokens=False).ids for letter in "Aa"]
+        self.folds_case = ids[0] == ids[1]
         self.by_word = self.ends_word.any() and not self.tokenizer.encode(" ", add_special_tokens=False).ids
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
@@ -66,37 +75,45 @@ class Encoder:
 
     def _learn_pieces(self, pieces: list[str]) -> None:
         letters = [p for p in pieces if p.isalpha()]
-        for start in range(0, len(letters), 512):
-            some = letters[start : start + 512]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, self.dtype)
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(some):
-                self.pieces.update(zip(some, (part.tobytes() for part in np.split(ids, ends[:-1]))))
+        groups = [letters[start : start + 1000] for start in range(0, len(letters), 1000)]
+        for group, packed in zip(groups, self._packed([" ".join(group) for group in groups])):
+            ends = (np.flatnonzero(self.ends_word[np.frombuffer(packed, self.dtype)]) + 1) * self.dtype.itemsize
+            if len(ends) == len(group):
+                ends = ends.tolist()
+                self.pieces.update(zip(group, map(packed.__getitem__, map(slice, [0, *ends], ends))))
         rest = [p for p in pieces if p not in self.pieces]
         self.pieces.update(zip(rest, self._packed(rest)))
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.words) + len(words) > self.REMEMBERED:
+        if len(self.words) + len(words) > self.WORDS:
             self.words.clear()
-        if len(self.pieces) > self.REMEMBERED:
+        if len(self.pieces) > self.PIECES:
             self.pieces.clear()
-        # An apostrophe or a special token may join letters and other characters.
-        whole = [w for w in words if "'" in w or any(s in w for s in self.special)]
-        self.words.update(zip(whole, self._packed(whole)))
-        cut = {w: PIECE.findall(w.lower() if w.isascii() else w) for w in words.difference(whole)}
-        self._learn_pieces(list({p for pieces in cut.values() for p in pieces}.difference(self.pieces)))
-        self.words.update((w, b"".join(map(self.pieces.__getitem__, pieces))) for w, pieces in cut.items())
+        # Most words are letters, or letters and one sign.
+        plain = {w for w in words if w.isalpha()}
+        words = words - plain
+        ended = {w for w in words if w[-1:] in SIGNS and w[:-1].isalpha()}
+        words = words - ended
+        whole = set(filter(self.joins.search, words))
+        cut = {w: PIECE.findall(w) for w in words - whole}
+        pieces = set(chain(plain, (w[:-1] for w in ended), SIGNS, *cut.values()))
+        self._learn_pieces(list(pieces.difference(self.pieces)))
+        ids = self.pieces
+        self.words.update(zip(plain, map(ids.__getitem__, plain)))
+        self.words.update((w, ids[w[:-1]] + ids[w[-1]]) for w in ended)
+        self.words.update((w, b"".join(map(ids.__getitem__, pieces))) for w, pieces in cut.items())
+        self.words.update(zip(whole, self._packed(list(whole))))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._packed(texts)
-        split = [t.split(" ") for t in texts]
-        out = []
-        for words in split:
-            if new := set(words).difference(self.words):
-                self._learn(set(words) if len(self.words) + len(new) > self.REMEMBERED else new)
-            out.append(b"".join(map(self.words.__getitem__, words)))
-        return out
+        # Lower case in ASCII makes fewer distinct words, and is what the tokenizer does next.
+        lower = [t if self.special.search(t) else t.encode().lower().decode() for t in texts] if self.folds_case else texts
+        split = [t.split(" ") for t in lower]
+        every = set(chain.from_iterable(split))
+        if new := every.difference(self.words):
+            self._learn(every if len(self.words) + len(new) > self.WORDS else new)
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 @cache
