@@ -11,7 +11,8 @@ a digit sets apart from all others leaves the sort:
 2. First digit: the bytes that all windows of an anchor have in common.  If they
    occur once, none of the run's windows is repeated.
 3. If the whole stretch that a run covers occurs twice, all its windows are.
-4. Last digit, for the few runs left between: each full window on its own.
+4. The few runs left between are cut into blocks of ``BLOCK`` windows and sorted by
+   the same rule, and the blocks left then into single windows, the last digit.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from clickmart.llm.storage import stored
 #: A power of two; with the default window, 145 bytes are common to an anchor's windows.
 SPREAD = 256
 GRAM = 8
+BLOCK = 16
 #: Window starts that are worked on at a time, which bounds memory for any text.
 SEGMENT = 1 << 19
 POSITION_BITS = 24
@@ -89,13 +91,13 @@ def _with_key(documents: DataFrame) -> DataFrame:
 
 
 def _runs(documents: DataFrame, window: int) -> DataFrame:
-    """``doc_id``, ``digest``, ``start``, ``stop``, ``common`` (first digit) and ``whole`` (hash of all its bytes)."""
+    """``doc_id``, ``digest``, ``start``, ``stop``, ``anchor``, ``common`` (first digit) and ``whole`` (hash of all its bytes)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
-                rows, found = [], [[np.empty(0, np.int64)] * 4]
+                rows, found = [], [[np.empty(0, np.int64)] * 5]
                 for row, text in enumerate(some.column("text")):
                     for first, piece in _segments(text.as_py() or b"", window):
                         low, high, anchor = anchor_runs(piece, window)
@@ -103,95 +105,122 @@ def _runs(documents: DataFrame, window: int) -> DataFrame:
                         common = hashes(anchor, anchor + window - SPREAD + 1)
                         shape = ((anchor - low) * SPREAD + anchor - high).astype(np.uint64)
                         whole = hashes(low, high + window) + shape * np.uint64(0xC2B2AE3D27D4EB4F)
-                        found.append([first + low, first + high, common.view(np.int64), whole.view(np.int64)])
+                        found.append([first + low, first + high, first + anchor, common.view(np.int64), whole.view(np.int64)])
                         rows.append(np.full(len(low), row))
                 index = pa.array(np.concatenate(rows) if rows else [], pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [some.column(c).take(index) for c in ("doc_id", "digest")] + [pa.array(np.concatenate(c)) for c in zip(*found)],
-                    names=["doc_id", "digest", "start", "stop", "common", "whole"],
+                    names=["doc_id", "digest", "start", "stop", "anchor", "common", "whole"],
                 )
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return _with_key(documents).mapInArrow(
-        read, f"doc_id {id_type}, digest binary, start long, stop long, common long, whole long"
+        read, f"doc_id {id_type}, digest binary, start long, stop long, anchor long, common long, whole long"
     )
 
 
-def _windows(documents: DataFrame, runs: DataFrame, window: int) -> DataFrame:
-    """``run``, ``start``, ``common``, ``full`` (last digit) and ``weight`` for every window of ``runs``."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, runs in zip(batch.column("text"), batch.column("runs")):
-                text = text.as_py()
-                for run in runs.as_py():
-                    low, n = run["start"], run["stop"] - run["start"] + 1
-                    piece = np.frombuffer(text, np.uint8, n + window - 1, low)
-                    starts = np.arange(n)
-                    full = Hashes(piece)(starts, starts + window)
-                    yield low, full, run
-
-    def batched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, total = [], 0
-
-        def output() -> pa.RecordBatch:
-            sizes = [len(full) for _, full, _ in parts]
-            spread = lambda name: np.repeat(np.array([run[name] for _, _, run in parts], np.int64), sizes)
-            columns = [
-                spread("run"),
-                np.concatenate([low + np.arange(n) for (low, _, _), n in zip(parts, sizes)]),
-                spread("common"),
-                np.concatenate([full for _, full, _ in parts]).view(np.int64),
-                spread("weight"),
-            ]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["run", "start", "common", "full", "weight"])
-
-        for part in read(batches):
-            parts.append(part)
-            total += len(part[1])
-            if total > 100_000:
-                yield output()
-                parts, total = [], 0
-        if parts:
-            yield output()
+def _sort_apart(runs: DataFrame, purpose: str) -> tuple[DataFrame, DataFrame]:
+    """One pass over runs with ``common``, ``whole`` and ``weight``: those repeated as a whole, and those still open.
 
+    Runs alone with their digit are in neither.  Where a class of equal runs
+    meets different ones, one of the class stays among the open ones with a
+    weight of 2, so that it counts as found elsewhere.
+    """
+    classes = runs.groupBy("common", "whole").agg(F.sum("weight").alias("copies"))
+    digits = classes.groupBy("common").agg(F.sum("copies").alias("total"), F.min("copies").alias("fewest"))
+    judged = runs.join(classes.join(digits.where("total > 1"), "common"), ["common", "whole"])
+    shared = stored(judged.withColumn("run", F.monotonically_increasing_id()), purpose)
+    chosen = shared.where("copies > 1 AND fewest = 1").groupBy("common", "whole").agg(F.min("run").alias("run"))
+    models = shared.join(chosen.select("run"), "run", "left_semi").withColumn("weight", F.lit(2).cast("long"))
+    rest = ["common", "whole", "copies", "total", "fewest"]
+    repeated = shared.where("copies > 1 AND weight = 1").drop("run", "weight", *rest)
+    return repeated, shared.where("copies = 1").unionByName(models).drop(*rest)
+
+
+def _pieces(documents: DataFrame, runs: DataFrame, window: int) -> DataFrame:
+    """``runs`` with the bytes that their windows cover in ``bytes``."""
     wanted = runs.groupBy(F.col("doc_id").alias("id"), F.col("digest").alias("of")).agg(
-        F.collect_list(F.struct("run", "start", "stop", "common", "weight")).alias("runs")
+        F.collect_list(F.struct("run", "start", "stop", "anchor", "weight")).alias("runs")
     )
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of"))
+    size = (F.col("r.stop") - F.col("r.start") + window).cast("int")
     return (
         _with_key(documents)
         .join(wanted, same)
-        .select("text", "runs")
-        .mapInArrow(batched, "run long, start long, common long, full long, weight long")
+        .select("doc_id", "digest", "text", F.explode("runs").alias("r"))
+        .select("doc_id", "digest", "r.*", F.substring("text", (F.col("r.start") + 1).cast("int"), size).alias("bytes"))
     )
 
 
+def _cut(pieces: DataFrame, window: int, step: int) -> DataFrame:
+    """The runs of ``pieces`` cut at multiples of ``step`` before their anchor, with both hashes.
+
+    ``blocks`` names the blocks of a piece to take, and their weights.
+    """
+    names = ["piece", "start", "stop", "weight", "common", "whole"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Many short pieces are hashed as one long string.
+        at_once = SEGMENT // (SPREAD + window)
+        for whole_batch in batches:
+            for batch in (whole_batch.slice(k, at_once) for k in range(0, whole_batch.num_rows, at_once)):
+                run, start, stop, anchor = (batch.column(c).to_numpy() for c in ("run", "start", "stop", "anchor"))
+                weights = np.zeros((len(run), SPREAD // BLOCK), np.int64)
+                for row, blocks in enumerate(batch.column("blocks").to_pylist()):
+                    for b in blocks:
+                        weights[row, b["block"]] = b["weight"]
+                sizes = stop - start + 1
+                row = np.repeat(np.arange(len(run)), sizes)
+                position = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                before = (anchor - start)[row] - position
+                part = before // step
+                changes = (part[1:] != part[:-1]) | (row[1:] != row[:-1])
+                low = np.concatenate([[0], np.flatnonzero(changes) + 1])
+                high = np.append(low[1:], len(row)) - 1
+                weight = weights[row[low], before[low] // BLOCK]
+                low, high, weight = low[weight > 0], high[weight > 0], weight[weight > 0]
+                row = row[low]
+                offset = np.cumsum(sizes + window - 1) - (sizes + window - 1)
+                hashes = Hashes(np.frombuffer(b"".join(batch.column("bytes").to_pylist()), np.uint8))
+                first = offset[row] + (anchor - start)[row] - part[low] * step
+                common = hashes(first, first - step + 1 + window)
+                shape = (before[low] * SPREAD + before[high]).astype(np.uint64)
+                covered = hashes(offset[row] + position[low], offset[row] + position[high] + window)
+                whole = covered + shape * np.uint64(0xC2B2AE3D27D4EB4F)
+                columns = (run[row], start[row] + position[low], start[row] + position[high], weight)
+                columns += (common.view(np.int64), whole.view(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+
+    return pieces.mapInArrow(cut, ", ".join(f"{name} long" for name in names))
+
+
 def repeated_stretches(documents: DataFrame, window: int = 400) -> DataFrame:
     """``doc_id``, ``digest``, ``start``, ``stop``: stretches of window starts whose windows all occur elsewhere."""
-    runs = stored(_runs(documents, window), "runs")
-    classes = runs.groupBy("common", "whole").agg(F.count("*").alias("copies"))
-    digits = classes.groupBy("common").agg(F.sum("copies").alias("total"), F.min("copies").alias("fewest")).where("total > 1")
-    shared = stored(
-        runs.join(classes.join(digits, "common"), ["common", "whole"]).withColumn("run", F.monotonically_increasing_id()),
-        "shared-runs",
+    one = F.lit(1).cast("long")
+    repeated, left = _sort_apart(stored(_runs(documents, window), "runs").withColumn("weight", one), "shared-runs")
+    every = [F.struct(F.lit(k).cast("long").alias("block"), F.col("weight")) for k in range(SPREAD // BLOCK)]
+    pieces = stored(_pieces(documents, left, window).withColumn("blocks", F.array(*every)), "pieces")
+    blocks, open_blocks = _sort_apart(stored(_cut(pieces, window, BLOCK), "blocks"), "shared-blocks")
+    block = F.floor((F.col("anchor") - F.col("start")) / BLOCK)
+    anchors = pieces.select(F.col("run").alias("piece"), "anchor")
+    wanted = (
+        open_blocks.join(anchors, "piece")
+        .groupBy("piece")
+        .agg(F.collect_list(F.struct(block.alias("block"), "weight")).alias("blocks"))
     )
-    # Of runs that are repeated as a whole, one stands for all; it counts twice.
-    lone = shared.where("copies = 1").withColumn("weight", F.lit(1))
-    chosen = shared.where("copies > 1 AND fewest = 1").groupBy("common", "whole").agg(F.min("run").alias("run")).select("run")
-    models = shared.join(chosen, "run", "left_semi").withColumn("weight", F.lit(2))
-    windows = stored(_windows(documents, lone.unionByName(models), window), "windows")
-    repeated = windows.groupBy("common", "full").agg(F.sum("weight").alias("times")).where("times > 1").drop("times")
-    single = windows.where("weight = 1").join(repeated, ["common", "full"], "left_semi")
-    # Neighbouring starts become one stretch before they travel on.
-    in_order = F.row_number().over(Window.partitionBy("run").orderBy("start"))
+    narrowed = pieces.drop("blocks").join(wanted, F.col("run") == F.col("piece")).drop("piece")
+    windows, _ = _sort_apart(stored(_cut(narrowed, window, 1), "windows"), "shared-windows")
+    # Neighbouring windows become one stretch before they travel on.
+    in_order = F.row_number().over(Window.partitionBy("piece").orderBy("start"))
     stretches = (
-        single.withColumn("offset", F.col("start") - in_order)
-        .groupBy("run", "offset")
-        .agg(F.min("start").alias("start"), F.max("start").alias("stop"))
+        windows.withColumn("offset", F.col("start") - in_order)
+        .groupBy("piece", "offset")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
     )
-    found = stretches.join(lone.select("run", "doc_id", "digest"), "run").select("doc_id", "digest", "start", "stop")
-    return shared.where("copies > 1").select("doc_id", "digest", "start", "stop").unionByName(found)
+    found = blocks.unionByName(stretches.drop("offset"))
+    owners = pieces.select(F.col("run").alias("piece"), "doc_id", "digest")
+    columns = ["doc_id", "digest", "start", "stop"]
+    return repeated.select(*columns).unionByName(found.join(owners, "piece").select(*columns))
 
 
 def without_repeats(documents: DataFrame, window: int = 400) -> DataFrame:
