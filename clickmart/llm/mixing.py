@@ -91,7 +91,9 @@ def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         .where(holds_cut)
         .select("of", F.col("key").alias("cut_key"), F.expr("(rest - before) DIV rows").alias("cut_words"))
     )
-    return budgets.join(cut, F.col("source").eqNullSafe(F.col("of")), "left").drop("of", "rest")
+    cuts = budgets.join(cut, F.col("source").eqNullSafe(F.col("of")), "left").drop("of", "rest")
+    # Read back, its size is known, so Spark broadcasts it if it is small and documents stay where they are.
+    return stored(cuts, "cuts")
 
 
 def _part_taken(size: Column, key: Column) -> Column:

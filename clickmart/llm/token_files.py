@@ -59,10 +59,10 @@ class Encoder:
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         #: An apostrophe or a special token may join letters and other characters.
-        self.joins = re.compile("|".join(["'", *special]))
-        self.special = re.compile("|".join(special) or "(?!)", re.IGNORECASE)
+        self.joins = re.compile("|".join(["'", *map(re.escape, special)]))
+        self.special = [s.encode().lower().decode() for s in special]
         ids = [self.tokenizer.encode(letter, add_special_tokens=False).ids for letter in "Aa"]
         self.folds_case = ids[0] == ids[1]
         self.by_word = self.ends_word.any() and not self.tokenizer.encode(" ", add_special_tokens=False).ids
@@ -104,12 +104,15 @@ class Encoder:
         self.words.update((w, b"".join(map(ids.__getitem__, pieces))) for w, pieces in cut.items())
         self.words.update(zip(whole, self._packed(list(whole))))
 
+    def _lower(self, text: str) -> str:
+        """Lower case in ASCII where the tokenizer ignores case, which makes fewer distinct words."""
+        lower = text.lower() if text.isascii() else text.encode().lower().decode()
+        return text if not self.folds_case or any(s in lower for s in self.special) else lower
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._packed(texts)
-        # Lower case in ASCII makes fewer distinct words, and is what the tokenizer does next.
-        lower = [t if self.special.search(t) else t.encode().lower().decode() for t in texts] if self.folds_case else texts
-        split = [t.split(" ") for t in lower]
+        split = [self._lower(t).split(" ") for t in texts]
         every = set(chain.from_iterable(split))
         if new := every.difference(self.words):
             self._learn(every if len(self.words) + len(new) > self.WORDS else new)
