@@ -50,7 +50,7 @@ class Encoder:
     """
 
     #: Words are put together from their pieces quickly; a new piece takes the tokenizer.
-    WORDS, PIECES = 300_000, 1_000_000
+    WORDS, PIECES = 1_500_000, 1_000_000
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
