@@ -34,12 +34,9 @@ def strip_url_query(url: Column) -> Column:
 
 
 def clean_url_path(stripped: Column) -> Column:
-    """Path of a stripped URL: after an http(s) host, a leading '/' path, else '/'."""
-    return F.coalesce(
-        first_match(stripped, r"^https?://[^/]+(/[^?#]*)"),
-        first_match(stripped, r"^(/[^?#]*)"),
-        F.lit("/"),
-    )
+    """A stripped URL from the '/' after its http(s) host on; '/' for anything that is no path then."""
+    path = F.regexp_replace(stripped, "^https?://[^/]+/", "/")
+    return F.when(path.startswith("/"), path).otherwise("/")
 
 
 def url_segments(clean_path: Column) -> Column:

@@ -5,18 +5,18 @@ Positions, next and previous rows are window functions over
 one task, and the export has such keys: all rows without a device id share
 the NULL session key, and a monitoring device sends a tenth of all rows.
 
-``sequence_within`` therefore splits hot keys.  A sample of the rows (about
-a hundred rows per ``hot_key_rows``) is counted per key; keys whose estimate
-exceeds ``hot_key_rows`` (at most ``total / hot_key_rows`` of them, so the
-table has a proven size bound and is broadcast) are cut into chunks of
-about ``chunk_rows`` rows by ranges of the leading order column.  Detection
-only decides where work is split, never the result: a key that is chunked
-or not gets exactly the same positions, so an estimate is enough and the
-detection shuffle stays small however many keys there are.
-The window runs per ``(key, chunk)``.  A small per-chunk table (row count,
-first and last row) then supplies each chunk's position offset and the row
-just before and after it, so positions and neighbours are exactly those of
-one window over the whole key.  Normal keys keep a NULL chunk.
+``sequence_within`` therefore splits hot keys.  A sample of about a hundred rows
+per million finds the keys above ``hot_key_rows`` and cuts each at sampled rows
+of its own order, about ``chunk_rows`` apart, so a burst within one second is
+cut as finely as a quiet week.  Without such keys, which is the usual case, the
+rest is a plain window over one scan.
+
+With them, the window runs per ``(key, chunk)``.  A small per-chunk table (row
+count, first and last row) then supplies each chunk's position offset and the
+row just before and after it, so positions and neighbours are exactly those of
+one window over the whole key.  Normal keys keep a NULL chunk.  Both small
+tables are cached first: their size is then known, and Spark broadcasts them
+only if they are small enough.
 """
 
 from __future__ import annotations
@@ -31,12 +31,9 @@ DEFAULT_HOT_KEY_ROWS = 2_000_000
 DEFAULT_CHUNK_ROWS = 1_000_000
 # Expected sampled rows of a key right at the hot threshold.
 DETECTION_SAMPLE_ROWS = 200
-NULL_TIME_CHUNK = -(2**62)
 
 _HOT_KEY = "_seq_hot_key"
-_N_CHUNKS = "_seq_n_chunks"
-_LO = "_seq_lo"
-_SPAN = "_seq_span"
+_CUTS = "_seq_cuts"
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -55,49 +52,56 @@ def _key_match(left: DataFrame, keys: list[str], right: DataFrame) -> Column:
     return cond
 
 
+def _sized(df: DataFrame) -> DataFrame:
+    """``df`` cached and filled, so that Spark plans joins by its true size."""
+    cached = df.cache()
+    cached.count()
+    return cached
+
+
+def _hot_key_cuts(df: DataFrame, keys: list[str], order: list[str], hot_key_rows: int, chunk_rows: int) -> DataFrame:
+    """Per hot key the rows of its order at which it is cut."""
+    hot = [_hot(i) for i in range(len(keys))]
+    fraction = min(1.0, DETECTION_SAMPLE_ROWS / hot_key_rows)
+    # A hash chooses the rows, so a task that runs again chooses the same ones.
+    chosen = F.pmod(F.xxhash64(*keys, *order), F.lit(1 << 30)) < F.lit(int(fraction * (1 << 30)))
+    per_key = Window.partitionBy(*hot)
+    return (
+        df.where(chosen)
+        .select(*[F.col(k).alias(h) for k, h in zip(keys, hot)], F.struct(*order).alias("_row"))
+        .withColumn("_n", F.count(F.lit(1)).over(per_key))
+        .where(F.col("_n") > F.lit(hot_key_rows * fraction))
+        .withColumn("_place", F.row_number().over(per_key.orderBy("_row")))
+        .where(F.col("_place") % F.lit(max(1, round(chunk_rows * fraction))) == 0)
+        .groupBy(*hot)
+        .agg(F.collect_set("_row").alias(_CUTS))
+    )
+
+
 def assign_chunks(
     df: DataFrame,
     key: str | Sequence[str],
-    time_col: str,
+    order: str | Sequence[str],
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
-) -> DataFrame:
-    """Add ``_seq_chunk``: NULL for normal keys, a time-range chunk for hot keys.
+) -> tuple[DataFrame, bool]:
+    """Add ``_seq_chunk``, and tell whether any key is split.
 
-    Chunks are non-decreasing in ``time_col`` within a key, so ordering by
-    ``(chunk, time_col, ...)`` equals ordering by ``(time_col, ...)``.
+    It is NULL for normal keys.  Chunks of a hot key are non-decreasing in
+    ``order``, so ordering by ``(chunk, *order)`` equals ordering by ``order``.
+    Rows equal in all of ``order`` share a chunk.
     """
-    keys = _keys(key)
-    hot = [_hot(i) for i in range(len(keys))]
+    keys, order = _keys(key), _keys(order)
+    whole = df.withColumn(CHUNK, F.lit(None).cast("long"))
     if hot_key_rows is None:
-        return df.withColumn(CHUNK, F.lit(None).cast("long"))
-    fraction = min(1.0, DETECTION_SAMPLE_ROWS / hot_key_rows)
-    sampled = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=17)
-    stats = (
-        sampled.groupBy(*[F.col(k).alias(h) for k, h in zip(keys, hot)])
-        .agg(
-            (F.count(F.lit(1)) / F.lit(fraction)).alias("_n"),
-            F.min(time_col).alias(_LO),
-            F.max(time_col).alias("_hi"),
-        )
-        .where(F.col("_n") > F.lit(hot_key_rows))
-        .select(
-            *hot,
-            F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("long").alias(_N_CHUNKS),
-            F.col(_LO),
-            (F.col("_hi") - F.col(_LO) + F.lit(1)).cast("double").alias(_SPAN),
-        )
-    )
-    # At most (rows / hot_key_rows) keys qualify, so the broadcast side is bounded.
-    tagged = df.join(F.broadcast(stats), _key_match(df, keys, stats), "left")
-    # Rows outside the sampled time range get chunks below 0 or above the
-    # last; NULL times sort first, so they take the lowest chunk of all.
-    offset = (F.col(time_col) - F.col(_LO)).cast("double") / F.col(_SPAN)
-    chunk = F.when(
-        F.col(_N_CHUNKS).isNotNull(),
-        F.coalesce(F.floor(offset * F.col(_N_CHUNKS)), F.lit(NULL_TIME_CHUNK)),
-    )
-    return tagged.withColumn(CHUNK, chunk.cast("long")).drop(*hot, _N_CHUNKS, _LO, _SPAN)
+        return whole, False
+    cuts = _sized(_hot_key_cuts(df, keys, order, hot_key_rows, chunk_rows))
+    if cuts.isEmpty():
+        return whole, False
+    row = F.struct(*order)
+    before = F.when(F.col(_CUTS).isNotNull(), F.size(F.filter(_CUTS, lambda cut: cut < row)))
+    tagged = df.join(cuts, _key_match(df, keys, cuts), "left").withColumn(CHUNK, before.cast("long"))
+    return tagged.select(*df.columns, CHUNK), True
 
 
 def sequence_within(
@@ -126,7 +130,7 @@ def sequence_within(
     order = list(order)
     carry = list(carry)
     cols = order + [c for c in carry if c not in order]
-    chunked = assign_chunks(df, key, order[0], hot_key_rows, chunk_rows)
+    chunked, split = assign_chunks(df, key, cols, hot_key_rows, chunk_rows)
     w = Window.partitionBy(*keys, CHUNK).orderBy(*[F.col(c).asc_nulls_first() for c in cols])
 
     inside = [
@@ -142,9 +146,9 @@ def sequence_within(
         inside += [F.lag(c).over(w).alias(f"_seq_prev_{c}") for c in carry]
     out = chunked.select("*", *inside)
 
-    split = hot_key_rows is not None
     if split:
         row = F.struct(*[F.col(c) for c in cols])
+        carried = lambda end: F.struct(F.lit(True).alias("_seq_row"), *[F.col(end).getField(c).alias(c) for c in carry])
         per_chunk = (
             chunked.where(F.col(CHUNK).isNotNull())
             .groupBy(*[F.col(k).alias(h) for k, h in zip(keys, hot)], F.col(CHUNK).alias("_seq_c"))
@@ -153,20 +157,23 @@ def sequence_within(
                 F.min(row).alias("_seq_first"),
                 F.max(row).alias("_seq_last"),
             )
+            .withColumns({"_seq_first": carried("_seq_first"), "_seq_last": carried("_seq_last")})
         )
         cw = Window.partitionBy(*hot).orderBy("_seq_c")
         earlier = cw.rowsBetween(Window.unboundedPreceding, -1)
         # One row per chunk of a hot key: bounded by rows / chunk_rows + hot keys.
-        bounds = per_chunk.select(
-            *hot,
-            "_seq_c",
-            F.coalesce(F.sum("_seq_rows").over(earlier), F.lit(0)).alias("_seq_offset"),
-            F.lead("_seq_first").over(cw).alias("_seq_after"),
-            F.lag("_seq_last").over(cw).alias("_seq_before"),
-            F.sum("_seq_rows").over(Window.partitionBy(*hot)).alias("_seq_total"),
+        bounds = _sized(
+            per_chunk.select(
+                *hot,
+                "_seq_c",
+                F.coalesce(F.sum("_seq_rows").over(earlier), F.lit(0)).alias("_seq_offset"),
+                F.lead("_seq_first").over(cw).alias("_seq_after"),
+                F.lag("_seq_last").over(cw).alias("_seq_before"),
+                F.sum("_seq_rows").over(Window.partitionBy(*hot)).alias("_seq_total"),
+            )
         )
         out = out.join(
-            F.broadcast(bounds),
+            bounds,
             _key_match(out, keys, bounds) & (out[CHUNK] == bounds["_seq_c"]),
             "left",
         )
@@ -230,7 +237,7 @@ def running_count(
         *hot, "_run_c", F.coalesce(F.sum("_run_total").over(cw), F.lit(0)).alias("_run_offset")
     )
     joined = local.join(
-        F.broadcast(offsets),
+        offsets,
         _key_match(local, keys, offsets) & (local[CHUNK] == offsets["_run_c"]),
         "left",
     )

@@ -56,11 +56,7 @@ parsed AS (
             string_split(page_title, '>'),
             lambda x: regexp_replace(x, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g')
         ) AS tp,
-        coalesce(
-            regexp_extract_all(page_path, '^https?://[^/]+(/[^?#]*)', 1)[1],
-            regexp_extract_all(page_path, '^(/[^?#]*)', 1)[1],
-            '/'
-        ) AS cp
+        coalesce(nullif(regexp_extract(page_path, '^(https?://[^/?#]+)?(/[^?#]*)', 2), ''), '/') AS cp
     FROM ordered
 ),
 segmented AS (

@@ -1,6 +1,6 @@
 -- Four-level URL path hierarchy of every distinct page URL.
 WITH u AS (SELECT DISTINCT list_filter(event_params, lambda x: x.key = 'page_location')[1].value.string_value AS page_location FROM web_events),
-c AS (SELECT page_location, coalesce(regexp_extract_all(nullif(regexp_extract(page_location, '^[^?#]+'), ''), '^https?://[^/]+(/[^?#]*)', 1)[1], regexp_extract_all(nullif(regexp_extract(page_location, '^[^?#]+'), ''), '^(/[^?#]*)', 1)[1], '/') AS cp FROM u WHERE page_location IS NOT NULL),
+c AS (SELECT page_location, coalesce(nullif(regexp_extract(page_location, '^(https?://[^/?#]+)?(/[^?#]*)', 2), ''), '/') AS cp FROM u WHERE page_location IS NOT NULL),
 s AS (SELECT *, regexp_extract_all(cp, '[^/]+') AS sg FROM c)
 SELECT
     page_location,

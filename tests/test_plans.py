@@ -56,8 +56,7 @@ def test_funnel_scan_reads_only_what_it_needs(inputs):
 def test_page_mart_shuffles_rows_once(inputs):
     ev, cfg = inputs
     plan = _plan(marts.page_mart(ev, cfg))
-    # One hash exchange of page views into the ordered window; the others are
-    # the sampled hot-key detection and the per-chunk table, both aggregated.
+    # No key is hot here, so the ordered window is all there is: one scan, one exchange of rows.
     lines = plan.split("\n")
     row_exchanges = [
         line
@@ -65,8 +64,7 @@ def test_page_mart_shuffles_rows_once(inputs):
         if "Exchange hashpartitioning(session_key" in line and "Aggregate" not in child
     ]
     assert len(row_exchanges) == 1, plan
-    assert "_seq_chunk" in row_exchanges[0]
-    assert "Sample" in plan
+    assert plan.count("FileScan parquet") == 1
 
 
 def test_spread_keeps_pushdown(spark, sf001):

@@ -60,9 +60,25 @@ def test_sampled_detection_splits_the_monitoring_device(spark, odd):
 
     ev = events(spark, odd).where("user_pseudo_id IS NOT NULL")
     threshold = 2 * DETECTION_SAMPLE_ROWS
-    chunked = assign_chunks(ev, "user_pseudo_id", "event_timestamp", hot_key_rows=threshold, chunk_rows=100)
+    chunked, split = assign_chunks(ev, "user_pseudo_id", "event_timestamp", hot_key_rows=threshold, chunk_rows=100)
+    assert split
     assert chunked.where(F.col(CHUNK).isNotNull()).select("user_pseudo_id").distinct().count() >= 1
     _same(
         agg.inactivity_sessions(ev, hot_key_rows=None),
         agg.inactivity_sessions(ev, hot_key_rows=threshold, chunk_rows=100),
     )
+
+
+def test_a_burst_is_cut_into_even_chunks(spark):
+    from clickmart.operators.sequence import CHUNK, sequence_within
+
+    # Made up: one device sends nearly all its rows within 20 ms, and a few over a day.
+    n = F.col("id")
+    at = F.when(n < 19_900, n).otherwise(n * 4_000_000)
+    rows = spark.range(20_000).select(F.lit("bot").alias("key"), at.alias("at"), F.col("id").alias("row"))
+    options = {"carry": ["row"], "prev": True, "count": True}
+    split = sequence_within(rows, "key", ["at"], hot_key_rows=5_000, chunk_rows=1_000, **options)
+    sizes = [r["count"] for r in split.groupBy(CHUNK).count().collect()]
+    assert len(sizes) > 10
+    assert max(sizes) < 3_000
+    _same(split.drop(CHUNK), sequence_within(rows, "key", ["at"], hot_key_rows=None, **options).drop(CHUNK))
