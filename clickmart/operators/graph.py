@@ -77,6 +77,7 @@ def pagerank(
     at the end.  Iterates until the
     L1 change over ``check_every`` steps is below ``tol``.
     """
+    edges = edges.checkpoint()  # read several times below
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     norm = (
         edges.join(out_w, "src")

@@ -9,7 +9,6 @@ from clickmart.functions.attributes import event_param_string
 from clickmart.functions.keys import session_key, user_key
 from clickmart.functions.rules import is_page_view
 from clickmart.functions.time import MICROS, utc_day
-from clickmart.operators.sketches import misra_gries
 from clickmart.plans.tables import events
 
 # HLL sketch size: 2^14 registers, about 0.8% standard error.
@@ -61,23 +60,29 @@ def approx_session_duration_quantiles(ev: DataFrame, accuracy: int = 10_000) ->
     )
 
 
-def approx_top_pages(ev: DataFrame, min_share: float = 0.01, error: float = 0.0005) -> DataFrame:
+def approx_top_pages(ev: DataFrame, min_share: float = 0.01, counters: int = 10_000) -> DataFrame:
     """Titles holding at least ``min_share`` of page views, in one bounded-memory pass.
 
-    Misra-Gries counters with ``k = 1 / error`` underestimate by at most
-    ``error`` of the views, so every title at or above ``min_share`` clears
-    the reporting bar ``min_share - error`` and no title below
-    ``min_share - error`` is reported.
+    With ``counters`` items tracked, an estimate is off by at most
+    ``3.5 / counters`` of the views; the bar lies lower by as much, so no title
+    above ``min_share`` is missed.
     """
-    views = ev.where(is_page_view()).select(event_param_string("page_title").alias("page_title"))
-    views = views.where(F.col("page_title").isNotNull())
-    total = views.count()
-    k = int(1 / error)
-    counts = misra_gries(views, "page_title", k)
-    return counts.where(F.col("estimate") >= F.lit((min_share - error) * total)).select(
-        F.col("item").alias("page_title"),
-        F.col("estimate").cast("double").alias("views_estimate"),
-        (F.col("estimate").cast("double") / F.lit(total)).alias("share"),
+    title = event_param_string("page_title")
+    views = ev.where(is_page_view()).select(title.alias("page_title")).where(F.col("page_title").isNotNull())
+    error = 3.5 / counters
+    # No more titles than this can reach the bar.
+    most = int(1 / (min_share - 2 * error)) + 1
+    top = views.agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(page_title, {most}, {counters})").alias("top")
+    )
+    return (
+        top.select("total", F.inline("top"))
+        .where(F.col("count") >= F.lit(min_share - error) * F.col("total"))
+        .select(
+            F.col("item").alias("page_title"),
+            F.col("count").cast("double").alias("views_estimate"),
+            (F.col("count") / F.col("total")).alias("share"),
+        )
     )
 
 

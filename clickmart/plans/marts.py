@@ -377,7 +377,9 @@ def session_mart(ev: DataFrame, cfg: MartConfig, as_of=None, per: Sequence[str]
     )
     second = nth_page_url(rows, grain, 2, "second_page_path")
     joined = null_safe_left_join(main, second, grain)
-    sw = Window.partitionBy(*per, "session_key")
+    # Rows without a session have no duration; their login ids spread them over the tasks.
+    apart = F.when(F.col("session_key").isNull(), F.col("user_id"))
+    sw = Window.partitionBy(*per, "session_key", apart)
     span = (F.max("_t1").over(sw) - F.min("_t0").over(sw)).cast("double") / F.lit(MICROS)
     out = joined.select(
         "*",

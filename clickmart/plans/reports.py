@@ -49,13 +49,20 @@ def daily_kpi_summary(ev: DataFrame, cfg: MartConfig) -> DataFrame:
         F.when(login_flag() == F.lit("Y"), F.col("user_id")).alias("_login"),
         *[_meets(cfg, r.name).alias(f"_k_{r.name}") for r in cfg.counted_rules],
     )
-    return rows.groupBy("day").agg(
+    # Distinct counts repeat their input per count, so rows are first summed up per visitor.
+    kpis = [r.name for r in cfg.counted_rules]
+    visitors = rows.groupBy("day", "user_pseudo_id", "_session", "_login").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(is_page_view()).alias("page_views"),
+        *[F.count_if(F.col(f"_k_{name}")).alias(name) for name in kpis],
+    )
+    return visitors.groupBy("day").agg(
+        F.sum("events").alias("events"),
+        F.sum("page_views").alias("page_views"),
         F.count_distinct("user_pseudo_id").alias("devices"),
         F.count_distinct("_session").alias("sessions"),
         F.count_distinct("_login").alias("logged_in_users"),
-        *[F.count_if(F.col(f"_k_{r.name}")).alias(r.name) for r in cfg.counted_rules],
+        *[F.sum(name).alias(name) for name in kpis],
     )
 
 

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-import pytest
 
-from clickmart.operators.sketches import misra_gries
 from clickmart.plans import approx
 from tests.oracle import run_sql
 
@@ -65,16 +63,3 @@ def test_top_pages_meet_bounds(spark, root):
     for title, est in got.items():
         assert exact[title] >= 0.005 * total
         assert abs(est - exact[title]) <= 0.001 * total
-
-
-@pytest.mark.parametrize("k", [1, 3, 10])
-def test_misra_gries_never_overestimates(spark, k):
-    # Made-up skewed items: one hot value and a long tail.
-    items = ["hot"] * 300 + [f"tail{i % 37}" for i in range(500)] + [None] * 20
-    df = spark.createDataFrame([(x,) for x in items], "v string").repartition(4)
-    est = {r["item"]: r["estimate"] for r in misra_gries(df, "v", k).collect()}
-    true = pd.Series([x for x in items if x is not None]).value_counts()
-    n = int(true.sum())
-    for item, count in true.items():
-        assert est.get(item, 0) <= count
-        assert count - est.get(item, 0) <= n / (k + 1)
