@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickmart.config import KpiRule
+from clickmart.functions.attributes import event_param_string
 
 PAGE_VIEW = "page_view"
 
@@ -31,6 +32,11 @@ def rule_condition(rule: KpiRule, event_name: Column, page_title: Column) -> Col
     return F.coalesce(cond, F.lit(False))
 
 
+def event_meets(rule: KpiRule) -> Column:
+    """``rule_condition`` on an event's own name and page title."""
+    return rule_condition(rule, F.col("event_name"), event_param_string("page_title"))
+
+
 def login_flag(user_id: Column | None = None) -> Column:
     """'Y' when the login id is neither NULL nor empty (white space counts)."""
     uid = F.col("user_id") if user_id is None else user_id

@@ -21,7 +21,7 @@ from clickmart.functions.rules import is_page_view, login_flag, rule_condition
 from clickmart.functions.text import strip_url_query
 from clickmart.functions.time import page_dwell, session_start_date, session_start_time
 from clickmart.operators.filters import exclude_auto_events
-from clickmart.operators.joins import nth_page_url, null_safe_left_join
+from clickmart.operators.joins import join_spread, nth_page_url, null_safe_left_join
 from clickmart.operators.sequence import DEFAULT_CHUNK_ROWS, DEFAULT_HOT_KEY_ROWS, running_count, sequence_within
 
 MICROS = 1e6
@@ -205,7 +205,7 @@ def login_transition_sessions(ev: DataFrame) -> DataFrame:
         .where(F.col("first_login_timestamp").isNotNull() & (F.col("_others") > 0))
     )
     before_after = (
-        rows.join(per.select("session_key", "first_login_timestamp"), "session_key")
+        join_spread(rows, per.select("session_key", "first_login_timestamp"), "session_key")
         .groupBy("session_key")
         .agg(
             F.count_if(~F.col("_in") & (F.col("event_timestamp") < F.col("first_login_timestamp"))).alias(

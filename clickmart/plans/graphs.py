@@ -15,6 +15,15 @@ def _node(prefix: str, value) -> F.Column:
     return F.when(value.isNotNull() & (value != F.lit("")), F.concat(F.lit(prefix), value))
 
 
+def identifiers() -> list[F.Column]:
+    """An event's device ``d``, login id ``u`` and customer number ``m`` as nodes; NULL where it has none."""
+    return [
+        _node("d:", F.col("user_pseudo_id")).alias("d"),
+        _node("u:", F.col("user_id")).alias("u"),
+        _node("m:", user_property("up_mid")).alias("m"),
+    ]
+
+
 def identity_stitching(ev: DataFrame) -> DataFrame:
     """Person clusters: devices, login ids and customer numbers seen together.
 
@@ -22,11 +31,7 @@ def identity_stitching(ev: DataFrame) -> DataFrame:
     every row links the nodes it carries.  ``cluster_id`` is the smallest
     node of the connected component, ``cluster_size`` its node count.
     """
-    rows = ev.select(
-        _node("d:", F.col("user_pseudo_id")).alias("d"),
-        _node("u:", F.col("user_id")).alias("u"),
-        _node("m:", user_property("up_mid")).alias("m"),
-    ).distinct()
+    rows = ev.select(*identifiers()).distinct()
     nodes = rows.select(F.explode(F.array("d", "u", "m")).alias("node")).where(F.col("node").isNotNull()).distinct()
     pairs = F.array(
         F.struct(F.col("d").alias("src"), F.col("u").alias("dst")),

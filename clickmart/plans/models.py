@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.config import MartConfig
@@ -24,6 +24,7 @@ from clickmart.functions.rules import is_page_view, login_flag, rule_condition
 from clickmart.functions.text import funnel_step, unicode_trim
 from clickmart.functions.time import MICROS
 from clickmart.operators.aggregates import with_device
+from clickmart.operators.joins import join_spread
 from clickmart.operators.sequence import DEFAULT_CHUNK_ROWS, DEFAULT_HOT_KEY_ROWS, sequence_within
 from clickmart.plans.tables import config, events
 
@@ -174,7 +175,7 @@ def session_propensity_features(ev: DataFrame, cfg: MartConfig) -> DataFrame:
     outcome = rows.groupBy("session_key").agg(
         F.min(ts).alias("start"), F.min(F.when(F.col("_signup"), ts)).alias("_signup_at")
     )
-    before = rows.join(outcome, "session_key").where(F.col("_signup_at").isNull() | (ts < F.col("_signup_at")))
+    before = join_spread(rows, outcome, "session_key").where(F.col("_signup_at").isNull() | (ts < F.col("_signup_at")))
     feats = before.groupBy("session_key").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(is_page_view()).alias("page_views"),
@@ -236,53 +237,59 @@ def _title_steps(
         ["event_timestamp", "page_title"],
         carry=["page_title"],
         hot_key_rows=hot_key_rows,
+        prev=True,
         chunk_rows=chunk_rows,
     )
 
 
-def next_page_model(steps: DataFrame) -> DataFrame:
-    """Most frequent next title per current title, with its share of the moves."""
-    moves = steps.where(
-        F.col("seq_has_next") & F.col("page_title").isNotNull() & F.col("next_page_title").isNotNull()
+def next_page_moves(steps: DataFrame) -> DataFrame:
+    """How often title ``to`` followed ``page_title`` with ``prev_page_title`` before it."""
+    return (
+        steps.where(F.col("seq_has_next") & F.col("page_title").isNotNull() & F.col("next_page_title").isNotNull())
+        .groupBy("prev_page_title", "page_title", F.col("next_page_title").alias("to"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    counts = moves.groupBy("page_title", F.col("next_page_title").alias("to")).agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("page_title").orderBy(F.col("n").desc(), F.col("to"))
-    totals = Window.partitionBy("page_title")
+
+
+def next_page_model(moves: DataFrame, context: list[str], least: int = 1) -> DataFrame:
+    """Most frequent next title (``to``) per ``context`` seen ``least`` times, and its ``share`` of the moves."""
+    best = F.max(F.struct("n", "to"))
     return (
-        counts.withColumn("_rank", F.row_number().over(w))
-        .withColumn("_total", F.sum("n").over(totals))
-        .where(F.col("_rank") == 1)
-        .select("page_title", F.col("to").alias("predicted_next_title"), (F.col("n") / F.col("_total")).alias("confidence"))
+        moves.groupBy(*context, "to")
+        .agg(F.sum("n").alias("n"))
+        .groupBy(*context)
+        .agg(best.alias("best"), F.sum("n").alias("total"))
+        .where(F.col("total") >= least)
+        .select(*context, F.col("best.to").alias("to"), (F.col("best.n") / F.col("total")).alias("share"))
     )
 
 
-def next_page_prediction(ev: DataFrame, holdout_days: int = 7) -> DataFrame:
+def next_page_prediction(ev: DataFrame, holdout_days: int = 7, least: int = 20) -> DataFrame:
     """Predicted next title for every page view of the last ``holdout_days`` days' sessions.
 
-    A first-order transition model is learned from earlier sessions; titles
-    never seen there fall back to the most common destination overall.
-    The actual next title is shown alongside for evaluation.
+    Earlier sessions tell what followed the last two pages.  Pairs seen fewer
+    than ``least`` times there back off to the last page alone, and titles never
+    seen to the destination of most moves.  The actual next title is shown
+    alongside for evaluation.
     """
     steps = _title_steps(ev).checkpoint()
     starts = steps.groupBy("session_key").agg(F.min("event_timestamp").alias("start"))
     split = holdout_start(starts, holdout_days)
     split_micros = int(split.timestamp()) * 1_000_000
     dated = steps.join(starts, "session_key")
-    model = next_page_model(dated.where(F.col("start") < F.lit(split_micros)))
-    fallback = (
-        model.groupBy("predicted_next_title").agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.col("n").desc(), F.col("predicted_next_title"))
-        .first()
-    )
-    default = fallback["predicted_next_title"] if fallback else None
+    moves = next_page_moves(dated.where(F.col("start") < F.lit(split_micros))).checkpoint()
+    pairs = next_page_model(moves, ["prev_page_title", "page_title"], least).withColumnsRenamed({"to": "_to2", "share": "_share2"})
+    pages = next_page_model(moves, ["page_title"]).withColumnsRenamed({"to": "_to1", "share": "_share1"})
+    fallback = next_page_model(moves, []).first()
+    default = fallback["to"] if fallback else None
     held = dated.where(F.col("start") >= F.lit(split_micros))
-    return held.join(model, "page_title", "left").select(
+    return held.join(pairs, ["prev_page_title", "page_title"], "left").join(pages, "page_title", "left").select(
         "session_key",
         "event_timestamp",
         "page_title",
         F.when(F.col("seq_has_next"), F.col("next_page_title")).alias("next_page_title"),
-        F.coalesce(F.col("predicted_next_title"), F.lit(default)).alias("predicted_next_title"),
-        F.coalesce(F.col("confidence"), F.lit(0.0)).alias("confidence"),
+        F.coalesce(F.col("_to2"), F.col("_to1"), F.lit(default)).alias("predicted_next_title"),
+        F.coalesce(F.col("_share2"), F.col("_share1"), F.lit(0.0)).alias("confidence"),
     )
 
 

@@ -1,27 +1,32 @@
-"""Cross-checks between the export and the marts built from it, per shard date.
+"""Cross-checks between the export and the marts stored from it, per shard date.
 
-All six marts are built for every shard at once (the shard date joins every
-key, as in the daily backfill) and compared with counts taken straight from
-the export.  A build whose marts disagree with their source is caught here
+The stored marts of every shard date are compared with counts taken straight
+from the export and with each other.  A build whose marts disagree with their
+source, or that left rows of a date the export no longer has, is caught here
 before it is published.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.config import MartConfig
 from clickmart.functions.attributes import event_param_string, has_key
 from clickmart.functions.rules import is_page_view
-from clickmart.plans import marts
+from clickmart.plans.maintenance import mart_backfill_daily, stored_marts
 from clickmart.plans.tables import config, events
+from clickmart.sources.events import table_path
+from clickmart.sources.sinks import storage_location
 
-PER = ("event_date",)
 
+def mart_reconciliation(ev: DataFrame, cfg: MartConfig, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """Per shard date: export counts next to the totals of the ``stored`` marts, and whether they agree.
 
-def mart_reconciliation(ev: DataFrame, cfg: MartConfig) -> DataFrame:
-    """Per shard date: export counts next to mart totals, and whether they agree."""
+    ``stored`` holds the marts as ``maintenance.stored_marts`` reads them, each stamped with its shard date.
+    """
     name = F.col("event_name")
     title = event_param_string("page_title")
     source = ev.groupBy("event_date").agg(
@@ -31,39 +36,28 @@ def mart_reconciliation(ev: DataFrame, cfg: MartConfig) -> DataFrame:
         F.count_if(F.coalesce(title.like(cfg.funnel_page), F.lit(False))).alias("funnel_events"),
         F.count_if(has_key("event_params", "ga_session_id")).alias("counted_rows"),
     )
-    date = F.to_date(F.col("event_date"), "yyyyMMdd")
-
-    def by_date(df: DataFrame, *aggs) -> DataFrame:
-        return df.groupBy(F.date_format("current_date", "yyyyMMdd").alias("event_date")).agg(*aggs)
-
-    session = by_date(
-        marts.session_mart(ev, cfg, date, PER), F.sum("session_event_cnt").alias("session_event_sum")
-    )
-    user = by_date(marts.user_mart(ev, cfg, date, PER), F.sum("user_event_cnt").alias("user_event_sum"))
-    pages = marts.page_mart(ev, cfg, date, PER)
+    date = F.date_format("current_date", "yyyyMMdd").alias("event_date")
+    rows = F.count(F.lit(1))
     landing = (
-        pages.groupBy("current_date", "session_key")
+        stored["page"]
+        .groupBy("current_date", "session_key")
         .agg(F.count_if(F.col("is_landing_page") == "Y").alias("_landing"))
-        .groupBy(F.date_format("current_date", "yyyyMMdd").alias("event_date"))
+        .groupBy(date)
         .agg(F.count_if(F.col("_landing") != 1).alias("bad_landing_sessions"))
     )
-    page = by_date(pages, F.count(F.lit(1)).alias("page_mart_rows"))
-    event = by_date(marts.event_mart(ev, cfg, date, PER), F.count(F.lit(1)).alias("event_mart_rows"))
-    funnel = by_date(marts.funnel_mart(ev, cfg, date, PER), F.count(F.lit(1)).alias("funnel_rows"))
-    daily = by_date(marts.funnel_mart_daily(ev, cfg, date, PER), F.count(F.lit(1)).alias("funnel_daily_rows"))
-    out = source
-    for part in (session, user, page, landing, event, funnel, daily):
-        out = out.join(part, "event_date", "left")
-    zero = [
-        "session_event_sum",
-        "user_event_sum",
-        "page_mart_rows",
-        "bad_landing_sessions",
-        "event_mart_rows",
-        "funnel_rows",
-        "funnel_daily_rows",
+    parts = [
+        stored["session"].groupBy(date).agg(F.sum("session_event_cnt").alias("session_event_sum")),
+        stored["user"].groupBy(date).agg(F.sum("user_event_cnt").alias("user_event_sum")),
+        stored["page"].groupBy(date).agg(rows.alias("page_mart_rows")),
+        landing,
+        stored["event"].groupBy(date).agg(rows.alias("event_mart_rows")),
+        stored["funnel"].groupBy(date).agg(rows.alias("funnel_rows")),
+        stored["funnel_daily"].groupBy(date).agg(rows.alias("funnel_daily_rows")),
     ]
-    out = out.fillna(0, subset=zero)
+    out = source
+    for part in parts:
+        out = out.join(part, "event_date", "full")
+    out = out.fillna(0)
     consistent = (
         (F.col("session_event_sum") == F.col("export_rows"))
         & (F.col("user_event_sum") == F.col("counted_rows"))
@@ -91,6 +85,16 @@ def mart_reconciliation(ev: DataFrame, cfg: MartConfig) -> DataFrame:
     )
 
 
-def mart_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
-    """Per-shard agreement between ``root``'s export and the marts built from it."""
-    return mart_reconciliation(events(spark, root), config(spark, root))
+def mart_reconciliation_job(spark: SparkSession, root: str, marts: str | None = None) -> DataFrame:
+    """Agreement between ``root``'s export and the marts stored in the folder ``marts``.
+
+    Without a folder, the marts of all shards are built and stored first.
+    """
+    ev, cfg = events(spark, root), config(spark, root)
+    if marts is None:
+        marts = storage_location(spark, "reconciled_marts", root)
+        first, last = ev.agg(F.min("event_date"), F.max("event_date")).first()
+        if first is None:
+            raise ValueError("the export holds no rows")
+        mart_backfill_daily(spark, table_path(root, "web_events"), first, last, cfg, marts)
+    return mart_reconciliation(ev, cfg, stored_marts(spark, marts, cfg))

@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 from clickmart.config import MartConfig
 from clickmart.functions.attributes import event_param_int, event_param_string
 from clickmart.functions.keys import session_id, session_key, user_key
-from clickmart.functions.rules import is_page_view, login_flag, rule_condition
+from clickmart.functions.rules import event_meets, is_page_view, login_flag
 from clickmart.functions.text import funnel_insurance_name, strip_url_query, unicode_trim
 from clickmart.functions.time import KOREA_OFFSET_MICROS, MICROS, utc_day
 from clickmart.operators.aggregates import with_device
+from clickmart.operators.joins import join_spread
 from clickmart.operators.sequence import DEFAULT_CHUNK_ROWS, DEFAULT_HOT_KEY_ROWS, sequence_within
 from clickmart.plans.marts import funnel_rows
 from clickmart.plans.tables import config, events
 
 
 def _meets(cfg: MartConfig, rule: str) -> Column:
-    return rule_condition(cfg.rule(rule), F.col("event_name"), event_param_string("page_title"))
+    return event_meets(cfg.rule(rule))
 
 
 def _ratio(num: str, den: str) -> Column:
@@ -380,14 +381,13 @@ def calc_to_purchase_time(ev: DataFrame, cfg: MartConfig) -> DataFrame:
     )
     first_calc = rows.where("_calc").groupBy("user_key").agg(F.min("event_timestamp").alias("first_calc"))
     first_signup = (
-        rows.where("_signup")
-        .join(first_calc, "user_key")
+        join_spread(rows.where("_signup"), first_calc, "user_key")
         .where(F.col("event_timestamp") >= F.col("first_calc"))
         .groupBy("user_key", "first_calc")
         .agg(F.min("event_timestamp").alias("first_signup"))
     )
     between = (
-        rows.join(first_signup, "user_key")
+        join_spread(rows, first_signup, "user_key")
         .where(F.col("event_timestamp").between(F.col("first_calc"), F.col("first_signup")))
         .groupBy("user_key")
         .agg(F.count_distinct("sid").alias("sessions_between"))

@@ -56,3 +56,12 @@ def test_next_page_beats_most_common_title(spark, sf001):
         pred.groupBy("next_page_title").count().orderBy(F.col("count").desc()).first()["count"]
     )
     assert hits > common
+
+
+def test_two_pages_predict_better_than_one(spark):
+    import os
+
+    ev = events(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    right = F.count_if(F.col("predicted_next_title") == F.col("next_page_title"))
+    two, one = (models.next_page_prediction(ev, least=n).agg(right).first()[0] for n in (20, 10**12))
+    assert two > one

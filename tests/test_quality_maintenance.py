@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmart.plans import maintenance, quality
-from clickmart.plans.tables import events
+from clickmart.plans.tables import config, events
 from clickmart.sources.events import read_daily_shard, table_path
 from tests.oracle import assert_matches_sql
 
@@ -54,7 +54,6 @@ def test_daily_build_equals_one_day_of_backfill(spark, odd, scratch):
     day = "20261110"
     import datetime as dt
 
-    from clickmart.plans.tables import config
 
     as_of = dt.date(2026, 11, 10)
     cfg = config(spark, odd, as_of)
@@ -72,6 +71,24 @@ def test_marts_reconcile_with_the_export(spark, root):
     assert_matches_sql(df, root, (SQL_DIR / "mart_reconciliation.sql").read_text())
 
 
+def test_a_damaged_stored_mart_is_flagged(spark, sf001, scratch):
+    from clickmart.plans import reconciliation
+
+    ev, cfg = events(spark, sf001), config(spark, sf001)
+    days = sorted(r[0] for r in ev.select("event_date").distinct().collect())[:2]
+    ev = ev.where(F.col("event_date").isin(days))
+    out = f"{scratch}/damaged"
+    maintenance.mart_backfill_daily(spark, table_path(sf001, "web_events"), *days, cfg, out)
+    stored = maintenance.stored_marts(spark, out, cfg)
+    agree = lambda: {r.event_date: r.consistent for r in reconciliation.mart_reconciliation(ev, cfg, stored).collect()}
+    assert agree() == {days[0]: True, days[1]: True}
+    # Made-up damage: one day's sessions are lost, and a user mart of another day is left over.
+    stored["session"] = stored["session"].where(F.date_format("current_date", "yyyyMMdd") != days[0])
+    left_over = stored["user"].limit(1).withColumn("current_date", F.lit("2001-01-01").cast("date"))
+    stored["user"] = stored["user"].unionByName(left_over)
+    assert agree() == {days[0]: False, days[1]: True, "20010101": False}
+
+
 def test_ingest_refuses_a_mistyped_or_missing_column(spark, sf001, scratch):
     from clickmart.sources.events import read_events
 
