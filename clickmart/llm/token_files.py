@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -40,6 +41,13 @@ NO_ID = np.iinfo(np.int64).min
 SIGNS = frozenset("!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")
 #: Runs of letters and other characters beyond ASCII, and runs of ASCII signs and digits.
 PIECE = re.compile(r"[^\x00-@\[-`{-\x7f]+|[\x00-@\[-`{-\x7f]+")
+#: Letters that normalise to a letter and a mark.
+MARKED = frozenset(c for c in map(chr, range(0x80, 1 << 16)) if c.isalpha() and not unicodedata.normalize("NFC", c).lower().isalpha())
+_SIGN, _OTHER = r"[\x00-/:-@\[-`{-\x7f]", rf"(?:[^\w\x00-\x7f]|[{''.join(sorted(MARKED))}])"
+#: An ASCII sign next to a sign or mark beyond ASCII: tokenizers keep such runs together.
+RUN = re.compile(f"{_SIGN}{_OTHER}|{_OTHER}{_SIGN}")
+#: Marks that join some small letters to one character, but not their capitals.
+SMALL_ONLY = "\u0308\u030a\u030c\u0331\u0344"
 
 
 class Encoder:
@@ -92,9 +100,9 @@ class Encoder:
         # Most words are letters, or letters and one sign.
         plain = {w for w in words if w.isalpha()}
         words = words - plain
-        ended = {w for w in words if w[-1:] in SIGNS and w[:-1].isalpha()}
+        ended = {w for w in words if w[-1:] in SIGNS and w[:-1].isalpha() and w[-2] not in MARKED}
         words = words - ended
-        whole = set(filter(self.joins.search, words))
+        whole = {w for w in words if self.joins.search(w) or not w.isascii() and RUN.search(w)}
         cut = {w: PIECE.findall(w) for w in words - whole}
         pieces = set(chain(plain, (w[:-1] for w in ended), SIGNS, *cut.values()))
         self._learn_pieces(list(pieces.difference(self.pieces)))
@@ -106,6 +114,8 @@ class Encoder:
 
     def _lower(self, text: str) -> str:
         """Lower case in ASCII where the tokenizer ignores case, which makes fewer distinct words."""
+        if not text.isascii() and any(mark in text for mark in SMALL_ONLY):
+            return text
         lower = text.lower() if text.isascii() else text.encode().lower().decode()
         return text if not self.folds_case or any(s in lower for s in self.special) else lower
 

@@ -133,6 +133,16 @@ def test_token_files_hold_the_ids_of_the_tokenizer(spark, documents, texts, noth
     assert token_files.token_files(nothing, path).count() == 0
 
 
+def test_words_with_signs_beyond_ascii_have_the_ids_of_the_tokenizer():
+    encode = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["said.”", "“Hello,”", "end.»", "¿(que)", "a=\u0338b", "e\u0301.", "İ.", "\u0958, x", "H\u0331 T\u0308", "(½)…", "है,", "5”.", "don’t."]
+    # Made up for the test: letters, digits, signs and marks in any order.
+    draw = random.Random(8)
+    texts += ["".join(draw.choices("aHé\u0958ß5½.=(\"_'”»…\u0338\u0308\u00a0 ", k=9)) for _ in range(3000)]
+    for text, packed in zip(texts, encode(texts)):
+        assert np.frombuffer(packed, encode.dtype).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def shingles(text: str | None) -> set:
     words = (text or "").encode().lower().split()
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
