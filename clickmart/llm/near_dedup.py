@@ -5,8 +5,10 @@
 2. The ``KEYS`` smallest of them go into inverted lists.  Two sets with a
    Jaccard similarity of 0.85 share none of these with a probability of about
    0.15 ** KEYS, below one in a hundred million.
-3. Within each list, the overlap of two sketches over their union estimates the
-   similarity.  Pairs far below the threshold go; the rest form clusters.
+3. Within each list, two sketches are compared up to where the first of them
+   ends.  These are the smallest hashes of the sets' union, at least ``SKETCH`` if
+   it has as many, and the share that both sets have estimates the similarity.
+   Pairs far below the threshold go; the rest form clusters.
 4. Within each cluster the full sets are compared, which decides every link.
 
 Steps 3 and 4 return a spanning forest of the links they find instead of all
@@ -31,7 +33,7 @@ from clickmart.operators.graph import connected_components
 
 SKETCH = 64
 KEYS = 10
-#: Percent by which an estimate may fall below the threshold: over five standard errors at 64 hashes.
+#: Percent by which an estimate may fall below the threshold: five standard errors at 64 hashes and 80 percent, more above.
 MARGIN = 25
 LIST_BLOCK = 1024
 CLUSTER_BLOCK = 512
@@ -65,12 +67,24 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
     return np.unique(hashes)
 
 
-def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """A spanning forest of the pairs with ``100 * intersection >= percent * union``."""
+def _within(sets: list[np.ndarray], cut: int) -> np.ndarray:
+    """How many hashes of each set (row) lie in the range that each other one (column) covers."""
+    ends = np.array([s[-1] if len(s) == cut else np.iinfo(s.dtype).max for s in sets], sets[0].dtype)
+    return np.stack([np.searchsorted(s, ends, "right") for s in sets])
+
+
+def spanning_links(sets: list[np.ndarray], percent: int, cut: int | None = None) -> list[tuple[int, int]]:
+    """A spanning forest of the pairs with ``100 * intersection >= percent * union``.
+
+    Sets of ``cut`` hashes hold only the smallest of a larger set.  A pair counts
+    up to where the first of its two sets ends.
+    """
     sizes = np.array([len(s) for s in sets])
+    within = _within(sets, cut) if cut else sizes[:, None]
+    both = within + within.T
     if len(sets) == 2:
         shared = len(np.intersect1d(*sets, assume_unique=True))
-        return [(1, 0)] if 100 * shared >= percent * (sizes.sum() - shared) else []
+        return [(1, 0)] if 100 * shared >= percent * (both[0, 1] - shared) else []
     values, column = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), sizes)
     # Hashes that one set alone has cannot add to an intersection.
@@ -86,7 +100,7 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
         has = np.zeros((len(sets), min(step, width - first)), np.float32)
         has[owner[a:b], column[a:b] - first] = 1
         shared += has @ has.T
-    linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+    linked = 100 * shared >= percent * (both - shared)
     links, left = [], np.ones(len(sets), bool)
     for root in range(len(sets)):
         if not left[root]:
@@ -112,7 +126,8 @@ def _sketches(documents: DataFrame, width: int) -> DataFrame:
                 sizes.append(len(hashes))
                 nodes.append(hashlib.blake2b(hashes, digest_size=16).digest() if len(hashes) else None)
                 keys.append(hashes[:KEYS].view(np.int64))
-                sketches.append(hashes[:SKETCH].astype(np.uint32).tobytes())
+                # The upper halves keep the order.
+                sketches.append((hashes[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -133,7 +148,7 @@ def _sketches(documents: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _links(groups: DataFrame, keys: list[str], values: np.dtype, percent: int) -> DataFrame:
+def _links(groups: DataFrame, keys: list[str], values: np.dtype, percent: int, cut: int | None = None) -> DataFrame:
     """``src``, ``dst``: a spanning forest of each group's links between its ``node`` rows by their ``hashes``."""
 
     def compare(table: pa.Table) -> list[tuple]:
@@ -141,7 +156,7 @@ def _links(groups: DataFrame, keys: list[str], values: np.dtype, percent: int) -
         if len(nodes) < 2:
             return []
         sets = [np.frombuffer(s, values) for s in table.column("hashes").to_pylist()]
-        return [(nodes[a], nodes[b]) for a, b in spanning_links(sets, percent)]
+        return [(nodes[a], nodes[b]) for a, b in spanning_links(sets, percent, cut)]
 
     found = map_groups(groups, keys, compare, "src binary, dst binary", [pa.binary(), pa.binary()])
     return stored(found.where("src != dst").distinct(), "links")
@@ -159,7 +174,7 @@ def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
     blocks = pair_blocks(postings.join(lists, "key"), F.col("size"), "node", LIST_BLOCK)
     sketches = nodes.select("node", F.col("sketch").alias("hashes"))
     groups = blocks.drop("size").join(sketches, "node")
-    return _links(groups, ["key", "low", "high"], np.dtype(np.uint32), percent - MARGIN)
+    return _links(groups, ["key", "low", "high"], np.dtype(np.uint32), percent - MARGIN, SKETCH)
 
 
 def _confirmed(documents: DataFrame, nodes: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:

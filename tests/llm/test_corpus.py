@@ -168,6 +168,17 @@ def test_near_duplicates_match_all_pairs(documents, texts, nothing, monkeypatch,
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("percent", [85, 80])
+def test_texts_with_more_appended_are_near_duplicates(spark, percent):
+    draw = random.Random(5)
+    rows = []
+    for pair in range(0, 1600, 2):
+        words = [str(draw.getrandbits(40)) for _ in range(204)]  # 200 shingles
+        rows += [(pair, " ".join(words[: 2 * percent + 4])), (pair + 1, " ".join(words))]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=percent)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_certain_personal_data_matches_plain_patterns():
     # All identifiers are made up for the test.
     text = "a@b.c_d@e.fg x@@y.z 1.2.3.4.5.6.7.8 999.1.1.1; 4111 1111-1111 1111; +1 (555) 010-9999; ++1234567890; 4111111111111112"
