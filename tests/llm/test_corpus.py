@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from clickmart.llm import (
     decontamination,
     exact_dedup,
@@ -179,6 +180,13 @@ def test_texts_with_more_appended_are_near_duplicates(spark, percent):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
+    words = [f"w{k}" for k in range(204)]
+    rows = [(1, " ".join(words[:168])), (2, " ".join(words)), (3, " ".join(words[60:]))]
+    left = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id for r in left.collect()} == {1, 3}
+
+
 def test_certain_personal_data_matches_plain_patterns():
     # All identifiers are made up for the test.
     text = "a@b.c_d@e.fg x@@y.z 1.2.3.4.5.6.7.8 999.1.1.1; 4111 1111-1111 1111; +1 (555) 010-9999; ++1234567890; 4111111111111112"
