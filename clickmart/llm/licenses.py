@@ -65,11 +65,14 @@ def _strings(values: list[str]) -> Column:
 
 
 def word_weights(documents: DataFrame, vocabulary: list[str]) -> dict[str, float]:
-    """Inverse document frequency over all documents; one row per word of the index comes back."""
+    """Inverse document frequency over all documents; one row per word of the index comes back.
+
+    A word that every document has still weighs a little, so no notice is without weight.
+    """
     found = documents.select(F.explode(F.array_union(F.array_intersect(words(F.col("text")), _strings(vocabulary)), F.array(F.lit("")))).alias("word"))
     counts = {row["word"]: row["count"] for row in found.groupBy("word").count().collect()}
     total = counts.pop("", 0)
-    return {w: math.log((1 + total) / (1 + counts.get(w, 0))) for w in vocabulary}
+    return {w: math.log((2 + total) / (1 + counts.get(w, 0))) for w in vocabulary}
 
 
 def _entry(notice: Notice, weights: dict[str, float]) -> Column:
@@ -78,7 +81,7 @@ def _entry(notice: Notice, weights: dict[str, float]) -> Column:
     key_at = next(k for k in range(len(text)) if text[k : k + len(key)] == key)
     # Every place has the key phrase, so the rarest word of that finds them all.
     rarest = max(range(key_at, key_at + len(key)), key=lambda k: (weights[text[k]], text[k], -k))
-    total = sum(weights[w] for w in text) or 1.0
+    total = sum(weights[w] for w in text)
     return F.struct(
         F.lit(notice.label).alias("label"),
         _strings(text).alias("text"),

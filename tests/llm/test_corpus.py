@@ -286,6 +286,11 @@ def test_quality_of_held_out_texts(spark, nothing):
     assert quality.fit_quality(nothing, labels) is None
 
 
+def test_license_that_every_document_names(spark):
+    found = licenses.license_notices(spark.createDataFrame([(1, "MIT License")], "doc_id long, text string")).first()
+    assert (found.n_base, found.base_labels, found.labels, found.score) == (1, "mit", "mit", 1.0)
+
+
 def test_licenses_by_name_and_by_notice(spark):
     rows = [
         (1, "Licensed under the Apache License, Version 2.0. MIT license; mit-license"),
