@@ -90,21 +90,31 @@ class NearestVotes:
         return np.clip((weights * self.labels[nearest]).sum(axis=1) / weights.sum(axis=1), 0, 1)
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, per_label: int = 1000, sample_bytes: int = 20_000) -> NearestVotes | None:
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The term counts of each text in its place."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BLOCK):
+            some = batch.slice(start, BLOCK)
+            counts = [term_counts(t.as_py() or b"").tobytes() for t in some.column("text")]
+            columns = [some.column("doc_id"), some.column("quality"), pa.array(counts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "quality", "counts"])
+
+
+def fit_quality(documents: DataFrame, labels: DataFrame, per_label: int = 1000) -> NearestVotes | None:
     """Latent vectors of about ``per_label`` documents of each quality; None without labels.
 
     ``labels`` holds ``doc_id`` and ``quality`` (0 or 1; NULL is left out) of the rows to
-    learn from.  Of longer texts, ``sample_bytes`` characters are learned from.
+    learn from.  Whole texts are counted where they are; only their counts come back.
     """
     known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     chosen = labelled_sample(known, "quality", per_label, 2)
-    texts = documents.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, sample_bytes).alias("text"))
-    rows = texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").limit(4 * per_label)
-
-    sample = rows.select(F.col("quality").cast("int").alias("quality"), F.col("text").cast("binary").alias("text")).collect()
+    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
+    rows = texts.select("doc_id", F.col("quality").cast("int").alias("quality"), "text")
+    schema = rows.select("doc_id", "quality", F.col("text").alias("counts")).schema
+    sample = rows.mapInArrow(_counted, schema).orderBy("doc_id", "counts").limit(4 * per_label).collect()
     if not sample:
         return None
-    return NearestVotes(np.stack([term_counts(r.text) for r in sample]), np.array([r.quality for r in sample]))
+    return NearestVotes(np.stack([np.frombuffer(r.counts, np.float32) for r in sample]), np.array([r.quality for r in sample]))
 
 
 def score_quality(documents: DataFrame, model: NearestVotes | None, columns: dict[str, Column]) -> DataFrame:

@@ -286,6 +286,16 @@ def test_quality_of_held_out_texts(spark, nothing):
     assert quality.fit_quality(nothing, labels) is None
 
 
+def test_quality_is_learned_from_whole_texts(spark):
+    draw = random.Random(6)
+    plain = lambda: " ".join(invented_words(draw, 4000))
+    rows = [(i, plain() + (" " + plain() if i % 2 else " x%%%" * 5000)) for i in range(60)]
+    data = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    found = quality.score_quality(data, quality.fit_quality(data, labels), {"doc_id": F.col("doc_id")}).collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 2 > 0) for r in found)
+
+
 def test_license_that_every_document_names(spark):
     found = licenses.license_notices(spark.createDataFrame([(1, "MIT License")], "doc_id long, text string")).first()
     assert (found.n_base, found.base_labels, found.labels, found.score) == (1, "mit", "mit", 1.0)
