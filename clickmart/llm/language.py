@@ -87,12 +87,13 @@ class ByteNetwork:
         embedding = np.stack([np.bincount(under, column, 256) for column in to_bytes.T], axis=1)
         return [embedding, by_filter, np.maximum(highest, 0).T @ error, error.sum(axis=0)]
 
-    def train(self, windows: np.ndarray, wanted: np.ndarray, steps: int = 600, rate: float = 0.01) -> ByteNetwork:
+    def train(self, windows: np.ndarray, wanted: np.ndarray, order: np.ndarray, steps: int, rate: float = 0.01) -> ByteNetwork:
+        """Learns from the windows that ``order`` lists, drawn at random."""
         draw = np.random.default_rng(6)
         first = [np.zeros_like(w) for w in self.weights]
         second = [np.zeros_like(w) for w in self.weights]
         for step in range(1, steps + 1):
-            some = draw.integers(0, len(windows), 128)
+            some = order[draw.integers(0, len(order), 128)]
             for w, g, a, b in zip(self.weights, self._gradients(windows[some], wanted[some]), first, second):
                 a += 0.1 * (g - a)
                 b += 0.01 * (g * g - b)
@@ -100,27 +101,29 @@ class ByteNetwork:
         return self
 
 
-def fit_language(rows: DataFrame, per_language: int = 400, languages: int = 200, sample_bytes: int = 2048) -> ByteNetwork | None:
+def fit_language(rows: DataFrame, per_language: int = 400, texts: int = 80_000, sample_bytes: int = 2048) -> ByteNetwork | None:
     """A network for the ``lang`` values of ``rows``; None without labelled text.
 
-    It learns from about ``per_language`` texts of each of the most frequent
-    ``languages``, and from ``sample_bytes`` characters somewhere in each text.
+    It learns every language, from about ``per_language`` texts of each, or fewer where
+    that would make more than ``texts``, and from ``sample_bytes`` characters somewhere
+    in each text.
     """
     labelled = rows.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.char_length("text") - sample_bytes, F.lit(1))) + 1
     part = F.substring("text", start.cast("int"), F.lit(sample_bytes))
-    sample = labelled_sample(labelled, "lang", per_language, languages).select("lang", part.alias("text")).collect()
+    sample = labelled_sample(labelled, "lang", per_language, texts).select("lang", part.alias("text")).collect()
     sample = [(row.lang, ByteNetwork.windows(row.text.encode())) for row in sample if row.text]
     if not sample:
         return None
     names = sorted({lang for lang, _ in sample})
-    wanted = np.repeat([names.index(lang) for lang, _ in sample], [len(w) for _, w in sample])
+    place = {lang: k for k, lang in enumerate(names)}
+    wanted = np.repeat([place[lang] for lang, _ in sample], [len(w) for _, w in sample])
     windows = np.concatenate([w for _, w in sample])
     # Languages weigh the same, however many texts they have.
     draw = np.random.default_rng(7)
     size = 4 * WINDOW
     even = np.concatenate([draw.choice(np.flatnonzero(wanted == k), size) for k in range(len(names))])
-    return ByteNetwork(names).train(windows[even], wanted[even])
+    return ByteNetwork(names).train(windows, wanted, even, steps=max(600, 3 * len(names)))
 
 
 def predict_language(documents: DataFrame, network: ByteNetwork | None, columns: dict[str, Column]) -> DataFrame:

@@ -107,7 +107,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, per_label: int = 1000)
     learn from.  Whole texts are counted where they are; only their counts come back.
     """
     known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    chosen = labelled_sample(known, "quality", per_label, 2)
+    chosen = labelled_sample(known, "quality", per_label, 2 * per_label)
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
     rows = texts.select("doc_id", F.col("quality").cast("int").alias("quality"), "text")
     schema = rows.select("doc_id", "quality", F.col("text").alias("counts")).schema

@@ -227,6 +227,13 @@ def test_language_of_held_out_texts(spark, nothing):
     assert language.fit_language(nothing) is None
 
 
+def test_every_language_is_learned(spark):
+    # Made up for the test: 201 languages of one script each, the last one rarest.
+    rows = [(3 * k + i, f"l{k:03}", chr(0x4E00 + 64 * k) * 300) for k in range(201) for i in range(3 if k < 200 else 1)]
+    network = language.fit_language(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    assert network.languages == [f"l{k:03}" for k in range(201)]
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 20, 200])
 def test_contamination_matches_a_search_for_every_window(spark, documents, texts, nothing, monkeypatch, part_bytes):
     monkeypatch.setattr(decontamination, "PART_BYTES", part_bytes)
