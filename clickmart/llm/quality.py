@@ -9,6 +9,7 @@ of the sample, and the most similar ones vote with their labels.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -91,11 +92,11 @@ class NearestVotes:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The term counts of each text in its place."""
+    """The term counts of each text in its place, compressed as most are 0."""
     for batch in batches:
         for start in range(0, batch.num_rows, BLOCK):
             some = batch.slice(start, BLOCK)
-            counts = [term_counts(t.as_py() or b"").tobytes() for t in some.column("text")]
+            counts = [zlib.compress(term_counts(t.as_py() or b"").tobytes(), 1) for t in some.column("text")]
             columns = [some.column("doc_id"), some.column("quality"), pa.array(counts, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "quality", "counts"])
 
@@ -114,7 +115,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, per_label: int = 1000)
     sample = rows.mapInArrow(_counted, schema).orderBy("doc_id", "counts").limit(4 * per_label).collect()
     if not sample:
         return None
-    return NearestVotes(np.stack([np.frombuffer(r.counts, np.float32) for r in sample]), np.array([r.quality for r in sample]))
+    return NearestVotes(np.stack([np.frombuffer(zlib.decompress(r.counts), np.float32) for r in sample]), np.array([r.quality for r in sample]))
 
 
 def score_quality(documents: DataFrame, model: NearestVotes | None, columns: dict[str, Column]) -> DataFrame:
