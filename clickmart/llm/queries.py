@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.llm import (
+    chat_format,
     decontamination,
     exact_dedup,
     language,
@@ -17,9 +19,12 @@ from clickmart.llm import (
     personal_data,
     quality,
     repeated_passages,
+    source_audit,
     token_files,
+    vector_codes,
 )
 from clickmart.llm.sampling import fold
+from clickmart.llm.storage import stored
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -115,3 +120,46 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Licences named or quoted in every document."""
     return licenses.license_notices(table(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding, its error, and the error of all embeddings with its label."""
+    vectors = table(spark, folder, "embeddings")
+    books = vector_codes.fit_codebooks(vectors)
+    columns = {"vec_id": F.col("vec_id"), "label": F.col("label")}
+    coded = stored(vector_codes.encode_vectors(vectors, books, columns), "codes")
+    errors = stored(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "errors")
+    digits = ",".join(map(str, books.ravel().tolist())) if books is not None else ""
+    same = coded["label"].eqNullSafe(errors["label"])
+    return coded.join(errors, same).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(digits.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of every source of a language lie from those of the others and of the language."""
+    return source_audit.source_divergence(table(spark, folder, "documents"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Every conversation in the chat format, summed up as it reads back from there."""
+    found = chat_format.format_conversations(conversations)
+    turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.select(
+        "conv_id",
+        chat_format.read_turns(F.col("formatted")).alias("turns"),
+        F.array_join(chat_format.learned_texts(F.col("formatted"), F.col("loss_mask")), "").alias("learned"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    ).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        digest(F.array_join(turns, "")).alias("turns_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"),
+        digest(F.col("learned")).alias("loss_sha256"),
+        "formatted_chars",
+    )
