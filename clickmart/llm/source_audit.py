@@ -226,9 +226,10 @@ def source_divergence(documents: DataFrame, least: int = 3, top: int = 200) -> D
     documents = documents.select(named("lang"), named("source"), named("text").cast("binary").alias("text"))
     kept = stored(frequent_terms(documents, least), "terms")
     found = _counts(documents, ["lang", "source"], lambda text: chain.from_iterable(terms_of(text)))
+    # Kept terms are distinct, so they spread evenly and a hash of a task's part saves sorting the counts.
     counts = stored(
         found.withColumnRenamed("key", "term")
-        .join(kept, ["lang", "term"], "left_semi")
+        .join(kept.hint("shuffle_hash"), ["lang", "term"], "left_semi")
         .groupBy("lang", "source", "term")
         .agg(F.sum("n").alias("n")),
         "term-counts",
