@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmart.llm.rows import carried, restored
 from clickmart.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -146,28 +147,32 @@ def mixed_documents(
 
     A document appears once per epoch that takes it.  The one at its source's
     cut appears with its first words only, so that the budget is met exactly.
+    NULL and empty texts give nothing, and an empty table no rows.  Rows equal in
+    ``doc_id`` and ``text`` share one key; at the cut they give equal parts.
     """
     sizes = _sizes(documents, seed)
     plan = _cuts(sizes, source_targets(sizes, weights, share, most)).select(
-        F.struct("epochs", "cut_key", "cut_words").alias("_cut"), F.col("source").alias("_of")
+        F.struct("epochs", "cut_key", "cut_words").alias("cut"), F.col("source").alias("of")
     )
     text = F.col("text")
     size = word_count(text)
     lead = F.when(text.rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    pieces = F.slice(F.split(text, BETWEEN_WORDS), F.lit(1), F.col("_part").cast("int") + lead)
+    pieces = F.slice(F.split(text, BETWEEN_WORDS), F.lit(1), F.col("part").cast("int") + lead)
     none = F.array().cast("array<string>")
     texts = F.concat(
-        F.when(size > 0, F.array_repeat(text, F.col("_cut.epochs").cast("int"))).otherwise(none),
-        F.when(F.col("_part") <= 0, none)
-        .when(F.col("_part") >= size, F.array(text))
+        F.when(size > 0, F.array_repeat(text, F.col("cut.epochs").cast("int"))).otherwise(none),
+        F.when(F.col("part") <= 0, none)
+        .when(F.col("part") >= size, F.array(text))
         .otherwise(F.array(F.array_join(pieces, ""))),
     )
-    joined = documents.join(plan, F.col("source").eqNullSafe(F.col("_of")))
+    own = documents.select(*(c.alias(name) for name, c in carried(documents).items()), _key(seed).alias("key"), F.col("source").alias("from"))
     part = (
-        F.when(_key(seed) < F.col("_cut.cut_key"), size)
-        .when(_key(seed) == F.col("_cut.cut_key"), F.col("_cut.cut_words"))
+        F.when(F.col("key") < F.col("cut.cut_key"), size)
+        .when(F.col("key") == F.col("cut.cut_key"), F.col("cut.cut_words"))
         .otherwise(0)
     )
-    mixed = joined.withColumn("_part", part).withColumn("_text", F.explode(texts))
-    changed = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast("long")}
-    return mixed.select(*(changed.get(c, F.col(c)).alias(c) for c in documents.columns))
+    joined = own.join(plan, F.col("from").eqNullSafe(F.col("of"))).withColumn("part", part)
+    mixed = restored(joined.withColumn("text", F.explode(texts)), documents)
+    if "n_chars" not in documents.columns:
+        return mixed
+    return mixed.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -20,7 +20,7 @@ import os
 import re
 import unicodedata
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import cache
 from itertools import chain
 
@@ -35,6 +35,8 @@ from clickmart.llm.storage import new_folder, run_freeing_shuffles, stored
 
 INDEX = np.dtype([("doc_id", "<i8"), ("end", "<i8")])
 CLOSING = np.dtype([("number", "<i8"), ("documents", "<i8")])
+#: Bytes of text in a file: memory for reading one back grows with it, and Spark reads none of 2 GB.
+FILE_BYTES = 256 << 20
 #: Stands for a NULL ``doc_id`` in the index.
 NO_ID = np.iinfo(np.int64).min
 #: ASCII signs that no letter joins.
@@ -57,8 +59,8 @@ class Encoder:
     in a row; each distinct word is then encoded once and remembered.
     """
 
-    #: Words are put together from their pieces quickly; a new piece takes the tokenizer.
-    WORDS, PIECES = 1_500_000, 1_000_000
+    #: About how many bytes may be remembered, and what an entry takes besides its characters.
+    HELD, ENTRY = 96 << 20, 150
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -76,6 +78,7 @@ class Encoder:
         self.by_word = self.ends_word.any() and not self.tokenizer.encode(" ", add_special_tokens=False).ids
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.held = 0
 
     def _packed(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -91,12 +94,20 @@ class Encoder:
                 self.pieces.update(zip(group, map(packed.__getitem__, map(slice, [0, *ends], ends))))
         rest = [p for p in pieces if p not in self.pieces]
         self.pieces.update(zip(rest, self._packed(rest)))
+        self.held += self._size(pieces)
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.words) + len(words) > self.WORDS:
+    def _size(self, texts: Collection[str]) -> int:
+        # A character and its share of the ids.
+        return len(texts) * self.ENTRY + 3 * sum(map(len, texts))
+
+    def _learn(self, every: set[str]) -> None:
+        """Remembers all of these words; the others are forgotten if there is no room."""
+        words = every.difference(self.words)
+        if self.held + self._size(words) > self.HELD:
             self.words.clear()
-        if len(self.pieces) > self.PIECES:
             self.pieces.clear()
+            self.held, words = 0, every
+        self.held += self._size(words)
         # Most words are letters, or letters and one sign.
         plain = {w for w in words if w.isalpha()}
         words = words - plain
@@ -123,9 +134,7 @@ class Encoder:
         if not self.by_word:
             return self._packed(texts)
         split = [self._lower(t).split(" ") for t in texts]
-        every = set(chain.from_iterable(split))
-        if new := every.difference(self.words):
-            self._learn(every if len(self.words) + len(new) > self.WORDS else new)
+        self._learn(set(chain.from_iterable(split)))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
@@ -135,13 +144,28 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int = 1) -> None:
+def _in_order(documents: DataFrame, mixed: bool) -> DataFrame:
+    """``doc_id`` and ``text``, each partition sorted and before the next, and small enough for one file."""
+    number = F.monotonically_increasing_id() if mixed else F.lit(0)
+    rows = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text", number).alias("tie"))
+    columns = ["tie"] if mixed else ["doc_id", "tie"]
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    files = -(-size // FILE_BYTES)
+    # Spark's own number of partitions will do unless they would be too large.
+    more = [files] if files > int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    return rows.repartitionByRange(*more, *columns).sortWithinPartitions(*columns).select("doc_id", "text")
+
+
+def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int = 1, mixed: bool = False) -> None:
     """Writes the ids of every text to ``folder``, which must not exist yet.
 
     ``tokenizer_path`` is a file of the tokenizers library that every executor
     can read.  NULL texts count as empty: they hold the end id alone.  Rows with
     a NULL ``doc_id`` come first; rows with equal ``doc_id`` all stay, in the
     order of a hash of their text.
+
+    With ``mixed``, documents stand in random order instead, so that a trainer does not
+    meet copies of one in a row.  The same stored input gives the same order.
     """
     width = np.dtype("<u2" if Tokenizer.from_file(tokenizer_path).get_vocab_size() <= 1 << 16 else "<u4")
     end = np.array([end_id], width).tobytes()
@@ -167,14 +191,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
             closing = np.array([(TaskContext.get().partitionId(), len(index))], CLOSING)
             yield row(index.tobytes() + closing.tobytes())
 
-    rows = (
-        documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
-        .repartitionByRange("doc_id", "tie")
-        .sortWithinPartitions("doc_id", "tie")
-        .select("doc_id", "text")
-        .mapInArrow(encode, "value binary")
-        .select(F.col("value").cast("string").alias("value"))
-    )
+    rows = _in_order(documents, mixed).mapInArrow(encode, "value binary").select(F.col("value").cast("string").alias("value"))
     writer = rows.write.option("encoding", "ISO-8859-1").option("lineSep", end.decode("latin-1"))
     run_freeing_shuffles(documents.sparkSession, lambda: writer.text(folder))
 
@@ -202,6 +219,8 @@ def read_token_files(spark: SparkSession, folder: str, width: str = "<u2") -> Da
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # This process may have written files before; it needs the memory now.
+        encoder.cache_clear()
         for batch in batches:
             for content in batch.column("content"):
                 number, ids, index = parse(content.as_buffer(), np.dtype(width))
@@ -235,7 +254,9 @@ def read_token_files(spark: SparkSession, folder: str, width: str = "<u2") -> Da
     )
 
 
-def token_files(documents: DataFrame, tokenizer_path: str, end_id: int = 1, folder: str | None = None) -> DataFrame:
+def token_files(
+    documents: DataFrame, tokenizer_path: str, end_id: int = 1, folder: str | None = None, mixed: bool = False
+) -> DataFrame:
     """Writes the token files of ``documents`` and reads them back; see ``read_token_files``.
 
     Without ``folder`` they go to a new one in the session's shared checkpoint
@@ -243,5 +264,5 @@ def token_files(documents: DataFrame, tokenizer_path: str, end_id: int = 1, fold
     """
     spark = documents.sparkSession
     folder = folder or new_folder(spark, "tokens")
-    write_token_files(documents, folder, tokenizer_path, end_id)
+    write_token_files(documents, folder, tokenizer_path, end_id, mixed)
     return read_token_files(spark, folder, encoder(tokenizer_path).dtype.str)

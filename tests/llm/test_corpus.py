@@ -88,6 +88,17 @@ def test_mix_meets_each_budget_and_documents_match_amounts(documents, texts, not
     assert mixing.mix_amounts(nothing).count() == 0
 
 
+def test_mix_leaves_other_columns_alone(spark):
+    names = ["_part", "_text", "_cut", "_of", "cut", "of", "key", "part", "from", "c1", "a.b"]
+    columns = ", ".join(f"`{name}` string" for name in names)
+    rows = [(k, f"word{k} and more", f"s{k % 2}", *(f"{name}{k}" for name in names)) for k in range(20)]
+    documents = spark.createDataFrame(rows, f"doc_id long, text string, source string, {columns}")
+    mixed = mixing.mixed_documents(documents)
+    assert mixed.columns == documents.columns
+    found = mixed.collect()
+    assert len(found) > 20 and all(tuple(r)[3:] == rows[r.doc_id][3:] for r in found)
+
+
 def test_targets_of_full_sources_are_shared_by_weight(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 0)], "source string, size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
@@ -134,6 +145,32 @@ def test_token_files_hold_the_ids_of_the_tokenizer(spark, documents, texts, noth
     assert token_files.token_files(nothing, path).count() == 0
 
 
+def test_large_inputs_make_more_files_and_copies_stand_apart(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(token_files, "FILE_BYTES", 2000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(k, f"text number {k} of many") for k in range(1000)] * 2
+    data = spark.createDataFrame(rows, "doc_id long, text string")
+    for mixed in (False, True):
+        folder = str(tmp_path / f"tokens-{mixed}")
+        found = token_files.token_files(data, path, folder=folder, mixed=mixed).orderBy("start").collect()
+        ids = [r.doc_id for r in found]
+        assert sorted(ids) == sorted(k for k, _ in rows)
+        beside_a_copy = sum(a == b for a, b in zip(ids, ids[1:]))
+        assert beside_a_copy < 20 if mixed else beside_a_copy == 1000
+        assert sum(f.startswith("part-") for f in os.listdir(folder)) > 8
+
+
+def test_encoder_forgets_words_when_they_fill_its_room(monkeypatch):
+    encode = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    monkeypatch.setattr(token_files.Encoder, "HELD", 20_000)
+    draw = random.Random(5)
+    for _ in range(30):
+        text = " ".join(invented_words(draw, 60))
+        ids = np.frombuffer(encode([text])[0], encode.dtype).tolist()
+        assert ids == encode.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encode.words) + len(encode.pieces) <= 20_000 / encode.ENTRY + 200
+
+
 def test_words_with_signs_beyond_ascii_have_the_ids_of_the_tokenizer():
     encode = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = ["said.”", "“Hello,”", "end.»", "¿(que)", "a=\u0338b", "e\u0301.", "İ.", "\u0958, x", "H\u0331 T\u0308", "(½)…", "है,", "5”.", "don’t."]
