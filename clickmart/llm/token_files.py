@@ -59,8 +59,8 @@ class Encoder:
     in a row; each distinct word is then encoded once and remembered.
     """
 
-    #: About how many bytes may be remembered, and what an entry takes besides its characters.
-    HELD, ENTRY = 96 << 20, 150
+    #: About how many bytes pieces of words may take; words, which are quickly put together again, take a quarter of it.
+    ROOM, ENTRY = 160 << 20, 100
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -78,7 +78,7 @@ class Encoder:
         self.by_word = self.ends_word.any() and not self.tokenizer.encode(" ", add_special_tokens=False).ids
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
-        self.held = 0
+        self.word_bytes = self.piece_bytes = 0
 
     def _packed(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -94,20 +94,22 @@ class Encoder:
                 self.pieces.update(zip(group, map(packed.__getitem__, map(slice, [0, *ends], ends))))
         rest = [p for p in pieces if p not in self.pieces]
         self.pieces.update(zip(rest, self._packed(rest)))
-        self.held += self._size(pieces)
+        self.piece_bytes += self._size(pieces)
 
     def _size(self, texts: Collection[str]) -> int:
-        # A character and its share of the ids.
+        # An entry, its characters and their share of the ids.
         return len(texts) * self.ENTRY + 3 * sum(map(len, texts))
 
     def _learn(self, every: set[str]) -> None:
         """Remembers all of these words; the others are forgotten if there is no room."""
         words = every.difference(self.words)
-        if self.held + self._size(words) > self.HELD:
+        if self.word_bytes + self._size(words) > self.ROOM // 4:
             self.words.clear()
+            self.word_bytes, words = 0, every
+        if self.piece_bytes > self.ROOM:
             self.pieces.clear()
-            self.held, words = 0, every
-        self.held += self._size(words)
+            self.piece_bytes = 0
+        self.word_bytes += self._size(words)
         # Most words are letters, or letters and one sign.
         plain = {w for w in words if w.isalpha()}
         words = words - plain

@@ -162,7 +162,7 @@ def test_large_inputs_make_more_files_and_copies_stand_apart(spark, monkeypatch,
 
 def test_encoder_forgets_words_when_they_fill_its_room(monkeypatch):
     encode = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    monkeypatch.setattr(token_files.Encoder, "HELD", 20_000)
+    monkeypatch.setattr(token_files.Encoder, "ROOM", 10_000)
     draw = random.Random(5)
     for _ in range(30):
         text = " ".join(invented_words(draw, 60))
