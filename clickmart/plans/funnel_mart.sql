@@ -22,7 +22,7 @@ SELECT
     coalesce(regexp_extract_all(parts[4], '^([0-9]+)\.', 1)[1], '0') AS funnel_step,
     coalesce(regexp_extract_all(parts[4], '^[0-9]+\.([0-9]+)', 1)[1], '0') AS funnel_step_detail,
     regexp_replace(
-        regexp_extract_all(parts[4], '(?s)^[0-9]+\.[0-9]+(.*)$', 1)[1],
+        regexp_extract_all(parts[4], '^[0-9]+\.[0-9]+(.*)$', 1)[1],
         '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g'
     ) AS funnel_step_name,
     event_name,

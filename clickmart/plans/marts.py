@@ -96,7 +96,7 @@ def funnel_rows(ev: DataFrame, cfg: MartConfig, keep: Sequence[str] = ()) -> Dat
         funnel_insurance_name(t).alias("insurance_name"),
         funnel_step(t).alias("funnel_step"),
         funnel_step_detail(t).alias("funnel_step_detail"),
-        funnel_step_name(t).alias("funnel_step_name"),
+        funnel_step_name(t, one_line=True).alias("funnel_step_name"),
         "event_name",
         t.alias("page_title"),
     )
@@ -346,17 +346,10 @@ def session_columns(cfg: MartConfig) -> list[str]:
     return [*SESSION_COLUMNS_HEAD, *_kpi_names(cfg, "session_"), *SESSION_COLUMNS_TAIL]
 
 
-def session_mart(ev: DataFrame, cfg: MartConfig, as_of=None, per: Sequence[str] = ()) -> DataFrame:
-    """One row per (session key, user key, device, login id).
-
-    A login part-way through a session gives two rows; counts and pages are
-    per row while the duration covers the whole session key.
-    """
-    rows = session_rows(ev, per)
-    grain = [*per, *SESSION_GRAIN]
+def session_measures(cfg: MartConfig) -> list[Column]:
+    """Aggregates of ``session_rows`` that hold for a session, except its pages."""
     ts = F.col("event_timestamp")
-    page = F.when(is_page_view() & F.col("url").isNotNull(), F.struct(ts.alias("t"), F.col("url").alias("u")))
-    main = rows.groupBy(*grain).agg(
+    return [
         F.min("sid").alias("_sid"),
         F.min("platform").alias("platform_channel"),
         F.min("operating_system").alias("operating_system"),
@@ -365,8 +358,6 @@ def session_mart(ev: DataFrame, cfg: MartConfig, as_of=None, per: Sequence[str]
         F.min("traffic_campaign").alias("traffic_campaign"),
         F.min("traffic_term").alias("traffic_term"),
         F.min("traffic_content").alias("traffic_content"),
-        F.min(page).getField("u").alias("landing_page_path"),
-        F.max(page).getField("u").alias("last_page_path"),
         F.min("session_number").alias("session_number"),
         F.count(F.lit(1)).alias("session_event_cnt"),
         F.count_if(is_page_view()).alias("session_pageview_cnt"),
@@ -374,14 +365,27 @@ def session_mart(ev: DataFrame, cfg: MartConfig, as_of=None, per: Sequence[str]
         F.max("session_engaged").alias("_engaged"),
         F.min(ts).alias("_t0"),
         F.max(ts).alias("_t1"),
-    )
-    second = nth_page_url(rows, grain, 2, "second_page_path")
-    joined = null_safe_left_join(main, second, grain)
+    ]
+
+
+def page_seen() -> Column:
+    """Time and URL of a page view, NULL for other events."""
+    page = F.struct(F.col("event_timestamp").alias("t"), F.col("url").alias("u"))
+    return F.when(is_page_view() & F.col("url").isNotNull(), page)
+
+
+def session_bounds(measured: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Adds ``_first`` and ``_last``, the earliest and latest event of the whole session key."""
     # Rows without a session have no duration; their login ids spread them over the tasks.
     apart = F.when(F.col("session_key").isNull(), F.col("user_id"))
     sw = Window.partitionBy(*per, "session_key", apart)
-    span = (F.max("_t1").over(sw) - F.min("_t0").over(sw)).cast("double") / F.lit(MICROS)
-    out = joined.select(
+    return measured.select("*", F.min("_t0").over(sw).alias("_first"), F.max("_t1").over(sw).alias("_last"))
+
+
+def finished_sessions(sessions: DataFrame, cfg: MartConfig, as_of) -> DataFrame:
+    """The session mart out of measured sessions with their pages and bounds."""
+    span = (F.col("_last") - F.col("_first")).cast("double") / F.lit(MICROS)
+    out = sessions.select(
         "*",
         session_start_date(F.col("_sid")).alias("session_start_date"),
         session_start_time(F.col("_sid")).alias("session_start_time"),
@@ -390,7 +394,25 @@ def session_mart(ev: DataFrame, cfg: MartConfig, as_of=None, per: Sequence[str]
         F.when(F.col("_engaged") == F.lit("1"), F.lit("Y")).otherwise(F.lit("N")).alias("is_engaged_session"),
         login_flag().alias("is_login_yn"),
     )
-    return _stamp(out, session_columns(cfg), as_of if as_of is not None else cfg.as_of)
+    return _stamp(out, session_columns(cfg), as_of)
+
+
+def session_mart(ev: DataFrame, cfg: MartConfig, as_of=None, per: Sequence[str] = ()) -> DataFrame:
+    """One row per (session key, user key, device, login id).
+
+    A login part-way through a session gives two rows; counts and pages are
+    per row while the duration covers the whole session key.
+    """
+    rows = session_rows(ev, per)
+    grain = [*per, *SESSION_GRAIN]
+    main = rows.groupBy(*grain).agg(
+        *session_measures(cfg),
+        F.min(page_seen()).getField("u").alias("landing_page_path"),
+        F.max(page_seen()).getField("u").alias("last_page_path"),
+    )
+    second = nth_page_url(rows, grain, 2, "second_page_path")
+    sessions = session_bounds(null_safe_left_join(main, second, grain), per)
+    return finished_sessions(sessions, cfg, as_of if as_of is not None else cfg.as_of)
 
 
 # ---------------------------------------------------------------- user

@@ -32,22 +32,28 @@ def replace_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_by).parquet(path)
 
 
+def _files(spark: SparkSession, path: str, date: dt.date) -> set[str]:
+    return set(spark.read.parquet(f"{path}/current_date={date}").inputFiles())
+
+
 def write_dated_mart(df: DataFrame, path: str, first: dt.date, last: dt.date | None = None) -> None:
     """Store a mart's rows for the build dates ``first`` to ``last`` (column ``current_date``).
 
-    Dates in between that are stored already are emptied first, because a
-    partition without new rows would keep its old ones.  A run that stops
-    part-way can be repeated.
+    New rows are computed before old ones go, so a build that fails leaves the stored dates as they
+    were.  Dates in between without new rows are emptied last.  A run that stops part-way can be
+    repeated.
     """
     spark = df.sparkSession
     try:
         stored = spark.read.parquet(path).select("current_date").distinct()
-        old = [r[0] for r in stored.where(F.col("current_date").cast("date").between(first, last or first)).collect()]
+        rows = stored.where(F.col("current_date").cast("date").between(first, last or first)).collect()
     except AnalysisException:  # nothing is stored yet
-        old = []
-    for date in old:
-        df.drop("current_date").limit(0).write.mode("overwrite").parquet(f"{path}/current_date={date}")
+        rows = []
+    old = {row[0]: _files(spark, path, row[0]) for row in rows}
     write_partitioned(df, path, "current_date")
+    for date, files in old.items():
+        if files & _files(spark, path, date):
+            df.drop("current_date").limit(0).write.mode("overwrite").parquet(f"{path}/current_date={date}")
 
 
 def read_dated_mart(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
