@@ -6,10 +6,10 @@ one task, and the export has such keys: all rows without a device id share
 the NULL session key, and a monitoring device sends a tenth of all rows.
 
 ``sequence_within`` therefore splits hot keys.  A sample of about a hundred rows
-per million finds the keys above ``hot_key_rows`` and cuts each at sampled rows
-of its own order, about ``chunk_rows`` apart, so a burst within one second is
-cut as finely as a quiet week.  Without such keys, which is the usual case, the
-rest is a plain window over one scan.
+per million, of the key columns alone, tells whether any key is above ``hot_key_rows``.
+Such keys are cut at sampled rows of their own order, about ``chunk_rows`` apart,
+so a burst within one second is cut as finely as a quiet week.  Without such keys,
+which is the usual case, the rest is a plain window over one scan.
 
 With them, the window runs per ``(key, chunk)``.  A small per-chunk table (row
 count, first and last row) then supplies each chunk's position offset and the
@@ -59,6 +59,14 @@ def _sized(df: DataFrame) -> DataFrame:
     return cached
 
 
+def _has_hot_key(df: DataFrame, keys: list[str], hot_key_rows: int) -> bool:
+    """Whether a sample of the rows finds a hot key; reads no other columns than ``keys``."""
+    fraction = min(1.0, DETECTION_SAMPLE_ROWS / hot_key_rows)
+    sample = df.select(*keys).where(F.rand(1) <= F.lit(fraction))
+    # Half the threshold leaves room for chance; the cuts decide.
+    return not sample.groupBy(*keys).count().where(F.col("count") > F.lit(hot_key_rows * fraction / 2)).isEmpty()
+
+
 def _hot_key_cuts(df: DataFrame, keys: list[str], order: list[str], hot_key_rows: int, chunk_rows: int) -> DataFrame:
     """Per hot key the rows of its order at which it is cut."""
     hot = [_hot(i) for i in range(len(keys))]
@@ -93,10 +101,11 @@ def assign_chunks(
     """
     keys, order = _keys(key), _keys(order)
     whole = df.withColumn(CHUNK, F.lit(None).cast("long"))
-    if hot_key_rows is None:
+    if hot_key_rows is None or not _has_hot_key(df, keys, hot_key_rows):
         return whole, False
     cuts = _sized(_hot_key_cuts(df, keys, order, hot_key_rows, chunk_rows))
     if cuts.isEmpty():
+        cuts.unpersist()
         return whole, False
     row = F.struct(*order)
     before = F.when(F.col(_CUTS).isNotNull(), F.size(F.filter(_CUTS, lambda cut: cut < row)))
