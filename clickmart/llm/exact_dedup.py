@@ -125,10 +125,8 @@ def exact_duplicates(documents: DataFrame, primes: tuple[int, int] = PRIMES) ->
     """
     rows = stored(fingerprints(documents, primes), "fingerprints")
     key = ["fingerprint", "n_bytes"]
-    repeated = rows.groupBy(*key).count().where("count > 1").select(*key)
     mixed = (
         _chunks(documents, primes)
-        .join(repeated, key, "left_semi")
         .groupBy(*key, "place")
         .agg(F.min("chunk").alias("low"), F.max("chunk").alias("high"))
         .where("low != high")

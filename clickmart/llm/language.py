@@ -101,18 +101,15 @@ class ByteNetwork:
         return self
 
 
-def fit_language(rows: DataFrame, per_language: int = 400, texts: int = 80_000, sample_bytes: int = 2048) -> ByteNetwork | None:
+def fit_language(rows: DataFrame, per_language: int = 400, texts: int = 20_000) -> ByteNetwork | None:
     """A network for the ``lang`` values of ``rows``; None without labelled text.
 
-    It learns every language, from about ``per_language`` texts of each, or fewer where
-    that would make more than ``texts``, and from ``sample_bytes`` characters somewhere
-    in each text.
+    It learns every language, from the whole of about ``per_language`` texts of each, or
+    fewer where that would make more than ``texts``.
     """
-    labelled = rows.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.char_length("text") - sample_bytes, F.lit(1))) + 1
-    part = F.substring("text", start.cast("int"), F.lit(sample_bytes))
-    sample = labelled_sample(labelled, "lang", per_language, texts).select("lang", part.alias("text")).collect()
-    sample = [(row.lang, ByteNetwork.windows(row.text.encode())) for row in sample if row.text]
+    labelled = rows.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", F.col("text").cast("binary").alias("text"))
+    sample = labelled_sample(labelled, "lang", per_language, texts).select("lang", "text").toLocalIterator()
+    sample = [(row.lang, ByteNetwork.windows(bytes(row.text))) for row in sample if row.text]
     if not sample:
         return None
     names = sorted({lang for lang, _ in sample})

@@ -14,6 +14,7 @@ it is scored with joins and partial aggregates.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -102,6 +103,11 @@ def pattern(text: str, start: int) -> str:
     return " ".join(w.lower() for w in LAST_WORDS.findall(text, max(0, start - CONTEXT), start)[-2:])
 
 
+def digest(instance: str) -> str:
+    """Stands for an instance of any length in the graph, which so holds no personal data itself."""
+    return hashlib.blake2b(instance.encode(), digest_size=16).hexdigest()
+
+
 ENTITY = "struct<kind:string,start:long,stop:long,known:boolean,pattern:string,instance:string>"
 
 
@@ -121,7 +127,7 @@ def _entities(documents: DataFrame) -> DataFrame:
                 more = candidates(text, [s[1:3] for s in known])
                 found.append(
                     [
-                        dict(zip(fields, (*entity, pattern(text, entity[1]), text[entity[1] : entity[2]][:256])))
+                        dict(zip(fields, (*entity, pattern(text, entity[1]), digest(text[entity[1] : entity[2]]))))
                         for entity in known + [(*c, False) for c in more]
                     ]
                 )

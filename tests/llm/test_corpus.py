@@ -252,6 +252,22 @@ def test_patterns_of_known_entities_find_others(spark):
     assert all(spans[i] == [(3, 17, 32)] for i in range(12))
 
 
+def test_long_instances_are_told_apart_by_their_ends(spark):
+    # Made up for the test: addresses that differ after 300 characters.
+    rows = [(k, f"write to {'a' * 300}{k}@b.cd") for k in range(3)]
+    entities = personal_data._entities(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len({e.instance for r in entities for e in r.entities}) == 3
+
+
+def test_language_is_learned_from_whole_texts(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language.ByteNetwork, "train", lambda self, windows, *_, **__: seen.append(windows) or self)
+    rows = [(k, "xa", f"{k}" * 30_000) for k in range(3)] + [(3, "xb", "short")]
+    language.fit_language(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    learned = seen[0].tobytes()
+    assert [learned.count(f"{k}".encode()) for k in range(3)] == [30_000] * 3 and b"short" in learned
+
+
 def test_language_of_held_out_texts(spark, nothing):
     draw = random.Random(9)
     parts = {"xa": ["tion", "the", "ing"], "xb": ["ción", "que", "ndo"], "xc": ["sch", "ung", "eit"]}
