@@ -28,5 +28,5 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int, rows_in_all: in
         return rows.limit(0)
     each = min(per_label, max(LEAST, rows_in_all // labels))
     uniform = F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = rows.join(F.broadcast(counts), label).where(uniform < each / F.col("label_rows")).drop("label_rows")
+    chosen = rows.join(counts, label).where(uniform < each / F.col("label_rows")).drop("label_rows")
     return chosen.orderBy(uniform, "doc_id").limit(2 * each * labels)
