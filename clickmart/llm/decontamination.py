@@ -84,16 +84,21 @@ class WindowIndex:
         return spans, items
 
 
-def _parts(benchmark: DataFrame) -> Iterator[list[tuple[int, list[bytes]]]]:
-    """The items in parts of about ``PART_BYTES``, one at a time."""
-    items = stored(
-        benchmark.select("item_id", F.col("text").cast("binary").alias("text"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")),
-        "items",
-    )
+def words_hit(spans: list[dict[str, int]]) -> int:
+    """Words inside any of the spans."""
+    end = hit = 0
+    for start, stop in sorted((s["start"], s["start"] + s["size"]) for s in spans):
+        hit += max(0, stop - max(start, end))
+        end = max(end, stop)
+    return hit
+
+
+def stored_parts(benchmark: DataFrame) -> list[DataFrame]:
+    """The items in parts of about ``PART_BYTES``."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")
+    items = stored(benchmark.select("item_id", F.col("text").cast("binary").alias("text"), size), "items")
     n = max(1, -(-(items.agg(F.sum("size")).first()[0] or 0) // PART_BYTES))
-    for part in range(n):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == part) if n > 1 else items
-        yield [(row.item_id, words_of(row.text)) for row in rows.collect()]
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == part) for part in range(n)]
 
 
 def contamination(
@@ -114,14 +119,18 @@ def contamination(
     """
     state = "array<struct<start:long,size:long>>"
     matched = with_row(documents, columns or {"doc_id": F.col("doc_id")}).withColumns(
-        {"n_words": F.lit(0).cast("long"), "spans": F.array().cast(state), "items": F.array().cast("array<string>")}
+        {"spans": F.array().cast(state), "items": F.array().cast("array<string>")}
     )
-    for number, part in enumerate(_parts(benchmark)):
-        among = frozenset(word for _, words in part for word in words)
+    counted = matched.select("row", *(F.lit(0).cast("long").alias(c) for c in ("n_words", "n_hit")), "items").schema
+    parts = stored_parts(benchmark)
+    for number, part in enumerate(parts):
+        items = [(row.item_id, words_of(row.text)) for row in part.collect()]
+        among = frozenset(word for _, words in items for word in words)
         counts = {bytes(row.word): row.texts for row in _word_counts(documents, among).collect()}
-        shared = documents.sparkSession.sparkContext.broadcast(WindowIndex(part, counts, width))
+        shared = documents.sparkSession.sparkContext.broadcast(WindowIndex(items, counts, width))
+        last = number == len(parts) - 1
 
-        def match(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def match(batches: Iterator[pa.RecordBatch], shared=shared, last=last) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sizes, spans, items = [], batch.column("spans").to_pylist(), batch.column("items").to_pylist()
                 for row, text in enumerate(texts_of(batch)):
@@ -130,34 +139,16 @@ def contamination(
                     more, found_in = shared.value.match(words)
                     spans[row] += [{"start": start, "size": size} for start, size in more]
                     items[row] += [str(item) for item in found_in if item is not None]
-                arrays = {
-                    "n_words": pa.array(sizes, pa.int64()),
-                    "spans": pa.array(spans, batch.schema.field("spans").type),
-                    "items": pa.array(items, batch.schema.field("items").type),
-                }
-                names = batch.schema.names
-                yield pa.RecordBatch.from_arrays([arrays.get(c, batch.column(c)) for c in names], names=names)
+                arrays = {"spans": pa.array(spans, batch.schema.field("spans").type), "items": pa.array(items, batch.schema.field("items").type)}
+                if last:
+                    arrays |= {"n_words": pa.array(sizes, pa.int64()), "n_hit": pa.array(map(words_hit, spans), pa.int64())}
+                names = counted.names if last else batch.schema.names
+                yield pa.RecordBatch.from_arrays([arrays[c] if c in arrays else batch.column(c) for c in names], names=names)
 
-        # A task holds the index of one part at a time.
-        matched = (stored(matched, "matched") if number else matched).mapInArrow(match, matched.schema)
+        # A task holds the index of one part at a time, in one Python process.
+        matched = (stored(matched, "matched") if number else matched).mapInArrow(match, counted if last else matched.schema)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hits = []
-            for spans in batch.column("spans").to_pylist():
-                end = hit = 0
-                for start, stop in sorted((s["start"], s["start"] + s["size"]) for s in spans):
-                    hit += max(0, stop - max(start, end))
-                    end = max(end, stop)
-                hits.append(hit)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("n_words"), pa.array(hits, pa.int64()), batch.column("items")],
-                names=["row", "n_words", "n_hit", "items"],
-            )
-
-    counted = matched.drop("text")
-    schema = counted.select("row", "n_words", F.lit(0).cast("long").alias("n_hit"), "items").schema
-    return counted.mapInArrow(count, schema).select(
+    return matched.select(
         "row.*",
         "n_words",
         "n_hit",

@@ -59,8 +59,8 @@ class Encoder:
     in a row; each distinct word is then encoded once and remembered.
     """
 
-    #: About how many bytes pieces of words may take; words, which are quickly put together again, take a quarter of it.
-    ROOM, ENTRY = 160 << 20, 100
+    #: About how many bytes pieces of words may take; words, which are quickly put together again, take half of it.
+    ROOM, ENTRY = 80 << 20, 100
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -103,7 +103,7 @@ class Encoder:
     def _learn(self, every: set[str]) -> None:
         """Remembers all of these words; the others are forgotten if there is no room."""
         words = every.difference(self.words)
-        if self.word_bytes + self._size(words) > self.ROOM // 4:
+        if self.word_bytes + self._size(words) > self.ROOM // 2:
             self.words.clear()
             self.word_bytes, words = 0, every
         if self.piece_bytes > self.ROOM:
@@ -177,10 +177,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
         ids, ends, total = [], [], 0
         to_ids = encoder(tokenizer_path)
         for batch in batches:
-            texts = batch.column("text").to_pylist()
             numbers = batch.column("doc_id").to_pylist()
-            for start in range(0, len(texts), 256):
-                packed = to_ids([t or "" for t in texts[start : start + 256]])
+            for start in range(0, len(numbers), 256):
+                packed = to_ids([t or "" for t in batch.column("text").slice(start, 256).to_pylist()])
                 if packed:
                     yield row(end.join(packed))
                     lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // width.itemsize + 1
