@@ -21,7 +21,6 @@ import re
 import unicodedata
 import zlib
 from collections.abc import Collection, Iterator
-from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -140,12 +139,6 @@ class Encoder:
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
-@cache
-def encoder(path: str) -> Encoder:
-    """One encoder per Python worker, which keeps it from task to task."""
-    return Encoder(path)
-
-
 def _in_order(documents: DataFrame, mixed: bool) -> DataFrame:
     """``doc_id`` and ``text``, each partition sorted and before the next, and small enough for one file."""
     number = F.monotonically_increasing_id() if mixed else F.lit(0)
@@ -175,7 +168,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = lambda value: pa.RecordBatch.from_arrays([pa.array([value], pa.binary())], names=["value"])
         ids, ends, total = [], [], 0
-        to_ids = encoder(tokenizer_path)
+        # What it remembers goes with the task: idle processes would keep it from others.
+        to_ids = Encoder(tokenizer_path)
         for batch in batches:
             numbers = batch.column("doc_id").to_pylist()
             for start in range(0, len(numbers), 256):
@@ -220,8 +214,6 @@ def read_token_files(spark: SparkSession, folder: str, width: str = "<u2") -> Da
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # This process may have written files before; it needs the memory now.
-        encoder.cache_clear()
         for batch in batches:
             for content in batch.column("content"):
                 number, ids, index = parse(content.as_buffer(), np.dtype(width))
@@ -266,4 +258,4 @@ def token_files(
     spark = documents.sparkSession
     folder = folder or new_folder(spark, "tokens")
     write_token_files(documents, folder, tokenizer_path, end_id, mixed)
-    return read_token_files(spark, folder, encoder(tokenizer_path).dtype.str)
+    return read_token_files(spark, folder, Encoder(tokenizer_path).dtype.str)
