@@ -21,6 +21,7 @@ import re
 import unicodedata
 import zlib
 from collections.abc import Collection, Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -58,8 +59,8 @@ class Encoder:
     in a row; each distinct word is then encoded once and remembered.
     """
 
-    #: About how many bytes pieces of words may take; words, which are quickly put together again, take half of it.
-    ROOM, ENTRY = 80 << 20, 100
+    #: About how many bytes pieces of words may take; words, which are quickly put together again, take a quarter of it.
+    ROOM, ENTRY = 160 << 20, 100
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -102,7 +103,7 @@ class Encoder:
     def _learn(self, every: set[str]) -> None:
         """Remembers all of these words; the others are forgotten if there is no room."""
         words = every.difference(self.words)
-        if self.word_bytes + self._size(words) > self.ROOM // 2:
+        if self.word_bytes + self._size(words) > self.ROOM // 4:
             self.words.clear()
             self.word_bytes, words = 0, every
         if self.piece_bytes > self.ROOM:
@@ -139,6 +140,12 @@ class Encoder:
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
+@cache
+def kept_encoder(path: str) -> Encoder:
+    """One encoder per Python process, which keeps it from task to task."""
+    return Encoder(path)
+
+
 def _in_order(documents: DataFrame, mixed: bool) -> DataFrame:
     """``doc_id`` and ``text``, each partition sorted and before the next, and small enough for one file."""
     number = F.monotonically_increasing_id() if mixed else F.lit(0)
@@ -151,7 +158,7 @@ def _in_order(documents: DataFrame, mixed: bool) -> DataFrame:
     return rows.repartitionByRange(*more, *columns).sortWithinPartitions(*columns).select("doc_id", "text")
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int = 1, mixed: bool = False) -> None:
+def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int = 1, mixed: bool = False, keep: bool = True) -> None:
     """Writes the ids of every text to ``folder``, which must not exist yet.
 
     ``tokenizer_path`` is a file of the tokenizers library that every executor
@@ -161,6 +168,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
 
     With ``mixed``, documents stand in random order instead, so that a trainer does not
     meet copies of one in a row.  The same stored input gives the same order.
+
+    With ``keep``, Python processes remember words from task to task, about 200 MB each, until
+    files are read back.  Without, encoding takes longer but leaves that memory to other jobs.
     """
     width = np.dtype("<u2" if Tokenizer.from_file(tokenizer_path).get_vocab_size() <= 1 << 16 else "<u4")
     end = np.array([end_id], width).tobytes()
@@ -168,8 +178,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = lambda value: pa.RecordBatch.from_arrays([pa.array([value], pa.binary())], names=["value"])
         ids, ends, total = [], [], 0
-        # What it remembers goes with the task: idle processes would keep it from others.
-        to_ids = Encoder(tokenizer_path)
+        to_ids = (kept_encoder if keep else Encoder)(tokenizer_path)
         for batch in batches:
             numbers = batch.column("doc_id").to_pylist()
             for start in range(0, len(numbers), 256):
@@ -214,6 +223,8 @@ def read_token_files(spark: SparkSession, folder: str, width: str = "<u2") -> Da
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # This process may have written files before; it needs the memory now.
+        kept_encoder.cache_clear()
         for batch in batches:
             for content in batch.column("content"):
                 number, ids, index = parse(content.as_buffer(), np.dtype(width))
@@ -248,7 +259,12 @@ def read_token_files(spark: SparkSession, folder: str, width: str = "<u2") -> Da
 
 
 def token_files(
-    documents: DataFrame, tokenizer_path: str, end_id: int = 1, folder: str | None = None, mixed: bool = False
+    documents: DataFrame,
+    tokenizer_path: str,
+    end_id: int = 1,
+    folder: str | None = None,
+    mixed: bool = False,
+    keep: bool = True,
 ) -> DataFrame:
     """Writes the token files of ``documents`` and reads them back; see ``read_token_files``.
 
@@ -257,5 +273,5 @@ def token_files(
     """
     spark = documents.sparkSession
     folder = folder or new_folder(spark, "tokens")
-    write_token_files(documents, folder, tokenizer_path, end_id, mixed)
+    write_token_files(documents, folder, tokenizer_path, end_id, mixed, keep)
     return read_token_files(spark, folder, Encoder(tokenizer_path).dtype.str)
