@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The index of the token files that a trainer maps into memory."""
-    return token_files(docs, tokenizer_file(), mixed=True)
+    return token_files(docs, tokenizer_file(), mixed=True, keep=False)
 
 
 STAGES = [
