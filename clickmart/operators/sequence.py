@@ -214,42 +214,54 @@ def sequence_within(
     return out.select(*df.columns, CHUNK, *final)
 
 
-def running_count(
+def running(
     df: DataFrame,
     key: str | Sequence[str],
     order: Sequence[str],
-    flag: str,
+    value: Column,
     name: str,
+    largest: bool = False,
+    before: bool = False,
 ) -> DataFrame:
-    """Running number of rows with ``flag`` true, up to and including each row.
+    """Running sum of ``value`` up to and including each row, or ``before`` it; or the ``largest`` one so far.
 
-    ``df`` must come from ``sequence_within`` (it reuses its chunks, so the
-    window needs no further shuffle); per-chunk totals of hot keys carry the
-    count across chunk boundaries.
+    ``df`` must come from ``sequence_within`` or ``assign_chunks``: the window reuses their
+    chunks, and per-chunk totals of hot keys carry the result across chunk boundaries.
+    A sum of no rows is 0, the largest of none NULL.
     """
     keys = _keys(key)
     hot = [_hot(i) for i in range(len(keys))]
+    fold = F.max if largest else F.sum
     w = (
         Window.partitionBy(*keys, CHUNK)
         .orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, -1 if before else Window.currentRow)
     )
-    inc = F.col(flag).cast("long")
-    local = df.withColumn("_run_local", F.sum(inc).over(w))
+    valued = df.withColumn("_run_value", value)
+    local = valued.withColumn("_run_local", fold("_run_value").over(w))
     per_chunk = (
-        df.where(F.col(CHUNK).isNotNull())
+        valued.where(F.col(CHUNK).isNotNull())
         .groupBy(*[F.col(k).alias(h) for k, h in zip(keys, hot)], F.col(CHUNK).alias("_run_c"))
-        .agg(F.sum(inc).alias("_run_total"))
+        .agg(fold("_run_value").alias("_run_total"))
     )
     cw = Window.partitionBy(*hot).orderBy("_run_c").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_chunk.select(
-        *hot, "_run_c", F.coalesce(F.sum("_run_total").over(cw), F.lit(0)).alias("_run_offset")
-    )
+    offsets = per_chunk.select(*hot, "_run_c", fold("_run_total").over(cw).alias("_run_offset"))
     joined = local.join(
         offsets,
         _key_match(local, keys, offsets) & (local[CHUNK] == offsets["_run_c"]),
         "left",
     )
-    return joined.withColumn(
-        name, (F.col("_run_local") + F.coalesce(F.col("_run_offset"), F.lit(0))).cast("long")
-    ).drop("_run_local", *hot, "_run_c", "_run_offset")
+    parts = [F.col("_run_local"), F.col("_run_offset")]
+    total = F.greatest(*parts) if largest else sum(F.coalesce(part, F.lit(0)) for part in parts)
+    return joined.withColumn(name, total).drop("_run_value", "_run_local", *hot, "_run_c", "_run_offset")
+
+
+def running_count(
+    df: DataFrame,
+    key: str | Sequence[str],
+    order: Sequence[str],
+    flag: str,
+    name: str,
+) -> DataFrame:
+    """Running number of rows with ``flag`` true, up to and including each row."""
+    return running(df, key, order, F.col(flag).cast("long"), name)

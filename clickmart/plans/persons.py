@@ -24,12 +24,12 @@ from clickmart.plans.tables import config, events
 from clickmart.sources.sinks import read_dated_mart, storage_location, write_dated_mart
 
 
-def _identified(ev: DataFrame) -> DataFrame:
+def identified(ev: DataFrame) -> DataFrame:
     """Events with an identifier, one of theirs in ``node``: all of an event's belong to one person."""
     return ev.withColumn("node", F.coalesce(*identifiers())).where(F.col("node").isNotNull())
 
 
-def _people(ev: DataFrame) -> DataFrame:
+def people_of(ev: DataFrame) -> DataFrame:
     return identity_stitching(ev).select("node", F.col("cluster_id").alias("person_id"))
 
 
@@ -39,12 +39,12 @@ def person_mart(ev: DataFrame, cfg: MartConfig, as_of=None) -> DataFrame:
     Sessions are those of a device, so one in which the visitor logs in counts
     once.  Events without any identifier belong to nobody.
     """
-    people = _people(ev).checkpoint()
+    people = people_of(ev).checkpoint()
     kpis = {f"person_{rule.metric_suffix}": rule for rule in cfg.counted_rules}
     ts, source = F.col("event_timestamp"), F.col("traffic_source")
     touch = F.struct(ts.alias("at"), *(source.getField(c).alias(c) for c in ("source", "medium", "name")))
     per_node = (
-        _identified(ev)
+        identified(ev)
         .withColumn("sid", session_id())
         .groupBy("node", "user_pseudo_id", "sid")
         .agg(
@@ -91,7 +91,7 @@ def person_mart(ev: DataFrame, cfg: MartConfig, as_of=None) -> DataFrame:
 
 def abandoned_applications(ev: DataFrame, cfg: MartConfig) -> DataFrame:
     """Applications that a person began and never signed up for, on any device, and how far they got."""
-    people = _people(ev).checkpoint()
+    people = people_of(ev).checkpoint()
     number = lambda c: F.regexp_replace(c, "^0+(?=[0-9])", "")
     # Digits without leading zeros compare as numbers by length, then text.
     reached = F.struct(
@@ -101,7 +101,7 @@ def abandoned_applications(ev: DataFrame, cfg: MartConfig) -> DataFrame:
         number("funnel_step_detail").alias("detail"),
     )
     per_session = (
-        funnel_rows(_identified(ev), cfg, ("node",))
+        funnel_rows(identified(ev), cfg, ("node",))
         .where(F.col("insurance_name").isNotNull())
         .groupBy("node", "insurance_name", "session_key")
         .agg(F.max(reached).alias("reached"), F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"))
@@ -117,7 +117,7 @@ def abandoned_applications(ev: DataFrame, cfg: MartConfig) -> DataFrame:
         )
     )
     signed_up = (
-        _identified(ev)
+        identified(ev)
         .where(event_meets(cfg.rule("purchase")))
         .select("node", funnel_insurance_name(event_param_string("page_title")).alias("insurance_name"))
         .distinct()

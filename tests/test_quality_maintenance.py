@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from clickmart.plans import maintenance, quality
+from clickmart.plans import maintenance, profiles, quality
 from clickmart.plans.tables import config, events
 from clickmart.sources.events import read_daily_shard, table_path
 from tests.oracle import assert_matches_sql
@@ -28,7 +28,7 @@ JOBS = {
     "daily_mart_build": maintenance.daily_mart_build_job,
     "mart_backfill_daily": maintenance.mart_backfill_daily_job,
     "mart_partition_rewrite": maintenance.mart_partition_rewrite_job,
-    "user_profile_upsert": maintenance.user_profile_upsert_job,
+    "user_profile_upsert": profiles.user_profile_upsert_job,
 }
 
 
@@ -40,8 +40,8 @@ def test_job_matches_sql(spark, root, name):
 
 def test_reruns_store_the_same_rows(spark, odd, scratch):
     out = f"{scratch}/rerun-profiles"
-    first = maintenance.user_profile_upsert_job(spark, odd, out).collect()
-    again = maintenance.user_profile_upsert_job(spark, odd, out).collect()
+    first = profiles.user_profile_upsert_job(spark, odd, out).collect()
+    again = profiles.user_profile_upsert_job(spark, odd, out).collect()
     assert sorted(first) == sorted(again)
     dedup_out = f"{scratch}/rerun-dedup"
     once = maintenance.export_dedup_job(spark, odd, dedup_out).count()
