@@ -74,18 +74,22 @@ class NearestVotes:
         keep = np.argsort(values)[::-1][:dimensions]
         keep = keep[values[keep] > 1e-6]
         self.directions = weighed.T @ vectors[:, keep] / np.sqrt(values[keep])
-        self.vectors = self._latent(counts)
+        self.vectors = self._latent(weighed)
 
     def _weighed(self, counts: np.ndarray) -> np.ndarray:
-        total = np.maximum(counts[:, -1:], 1)
-        return np.sqrt(counts / total) * self.rarity * EMPHASIS
-
-    def _latent(self, counts: np.ndarray) -> np.ndarray:
-        latent = self._weighed(counts) @ self.directions
+        # In place: of a large sample there is room for one copy, not for one per step.
+        weighed = counts / np.maximum(counts[:, -1:], 1)
+        np.sqrt(weighed, out=weighed)
+        weighed *= self.rarity
+        weighed *= EMPHASIS
+        return weighed
+
+    def _latent(self, weighed: np.ndarray) -> np.ndarray:
+        latent = weighed @ self.directions
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
-        similar = self._latent(counts) @ self.vectors.T
+        similar = self._latent(self._weighed(counts)) @ self.vectors.T
         nearest = np.argpartition(-similar, self.neighbours - 1, axis=1)[:, : self.neighbours]
         weights = np.maximum(np.take_along_axis(similar, nearest, axis=1), 0) ** 8 + 1e-9
         return np.clip((weights * self.labels[nearest]).sum(axis=1) / weights.sum(axis=1), 0, 1)
@@ -115,7 +119,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, per_label: int = 1000)
     sample = rows.mapInArrow(_counted, schema).orderBy("doc_id", "counts").limit(4 * per_label).collect()
     if not sample:
         return None
-    return NearestVotes(np.stack([np.frombuffer(zlib.decompress(r.counts), np.float32) for r in sample]), np.array([r.quality for r in sample]))
+    counts = np.empty((len(sample), TERMS), np.float32)
+    for place, row in enumerate(sample):
+        counts[place] = np.frombuffer(zlib.decompress(row.counts), np.float32)
+    return NearestVotes(counts, np.array([row.quality for row in sample]))
 
 
 def score_quality(documents: DataFrame, model: NearestVotes | None, columns: dict[str, Column]) -> DataFrame:
