@@ -103,3 +103,19 @@ def test_ingest_refuses_a_mistyped_or_missing_column(spark, sf001, scratch):
     with pytest.raises(ValueError, match="missing column user_properties"):
         read_events(spark, missing)
     assert not os.path.exists(f"{scratch}/never-written-1")
+
+
+def test_repeats_are_counted_without_moving_whole_rows(spark, sf001):
+    from clickmart.operators.quality import duplicate_event_rows
+
+    ev = events(spark, sf001).limit(20)
+    # Made-up near copies: a NULL device struct, one with a NULL field, and a bag in another order.
+    empty = F.struct(F.lit(None).cast("string").alias("operating_system"))
+    near = [ev, ev.withColumn("device", F.lit(None).cast(ev.schema["device"].dataType)), ev.withColumn("device", empty)]
+    near.append(ev.withColumn("event_params", F.reverse("event_params")))
+    rows = near[0].unionByName(near[1]).unionByName(near[2]).unionByName(near[3])
+    whole = rows.groupBy(*rows.columns).count().where("count > 1")
+    found = duplicate_event_rows(rows)
+    assert sorted(r["copies"] for r in found.collect()) == sorted(r["count"] for r in whole.collect())
+    shuffled = found._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [")[1].split("]")[0]
+    assert "event_params" not in shuffled
