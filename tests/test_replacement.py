@@ -66,3 +66,22 @@ def test_rewrite_reports_its_own_dates(spark, sf001, tmp_path):
         first, second = dt.date(2026, 12, day), dt.date(2026, 12, day + 1)
         found = maintenance.mart_partition_rewrite_job(spark, sf001, first, second, str(tmp_path))
         assert {r.current_date for r in found.collect()} == {first, second}
+
+
+def test_partitioned_writes_do_not_sort_rows(spark, tmp_path):
+    from clickmart.sources import sinks
+
+    held = []
+    # One task meets more dates than it may hold files open for.
+    rows = spark.range(0, 3000, 1, 1).select("id", (F.col("id") % 100).alias("day"))
+    for write in (sinks.write_partitioned, sinks.replace_partitioned):
+        before = spark.conf.get(sinks.OPEN_FILES)
+        out = str(tmp_path / write.__name__)
+        write(rows, out, "day")
+        assert spark.conf.get(sinks.OPEN_FILES) == before
+        assert spark.read.parquet(out).groupBy("day").count().where("count = 30").count() == 100
+        stored = spark.read.parquet(f"{out}/day=1").collect()
+        held.append(sorted(r.id for r in stored))
+    assert held[0] == held[1] == list(range(1, 3000, 100))
+    with sinks._unsorted(spark):
+        assert int(spark.conf.get(sinks.OPEN_FILES)) > 0
