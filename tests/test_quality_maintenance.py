@@ -119,3 +119,12 @@ def test_repeats_are_counted_without_moving_whole_rows(spark, sf001):
     assert sorted(r["copies"] for r in found.collect()) == sorted(r["count"] for r in whole.collect())
     shuffled = found._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [")[1].split("]")[0]
     assert "event_params" not in shuffled
+
+
+def test_dedup_looks_for_copies_after_the_shuffle_only(spark, sf001, scratch, monkeypatch):
+    plans = []
+    monkeypatch.setattr(maintenance, "replace_partitioned", lambda df, *_: plans.append(df))
+    maintenance.export_dedup(events(spark, sf001), f"{scratch}/unused")
+    plan = plans[0]._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Exchange") < plan.index("Scan")
+    assert "Aggregate" not in plan[plan.index("Exchange") :]
