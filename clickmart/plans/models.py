@@ -175,7 +175,11 @@ def session_propensity_features(ev: DataFrame, cfg: MartConfig) -> DataFrame:
     outcome = rows.groupBy("session_key").agg(
         F.min(ts).alias("start"), F.min(F.when(F.col("_signup"), ts)).alias("_signup_at")
     )
-    before = join_spread(rows, outcome, "session_key").where(F.col("_signup_at").isNull() | (ts < F.col("_signup_at")))
+    # Only sessions with a sign-up have rows to leave out, so only their times travel to the rows.
+    signups = outcome.where(F.col("_signup_at").isNotNull()).select("session_key", "_signup_at")
+    before = join_spread(rows, signups, "session_key", "left").where(
+        F.col("_signup_at").isNull() | (ts < F.col("_signup_at"))
+    )
     feats = before.groupBy("session_key").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(is_page_view()).alias("page_views"),

@@ -65,3 +65,32 @@ def test_two_pages_predict_better_than_one(spark):
     right = F.count_if(F.col("predicted_next_title") == F.col("next_page_title"))
     two, one = (models.next_page_prediction(ev, least=n).agg(right).first()[0] for n in (20, 10**12))
     assert two > one
+
+
+def test_spread_left_join_keeps_rows_without_a_match(spark):
+    from clickmart.operators.joins import join_spread
+
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, n int")
+    times = spark.createDataFrame([("a", 9)], "k string, t int")
+    found = join_spread(rows, times, "k", "left").select("k", "n", "t").collect()
+    assert sorted(map(tuple, found), key=lambda r: r[1]) == [("a", 1, 9), ("a", 2, 9), ("b", 3, None), (None, 4, None)]
+
+
+def test_features_stop_before_the_first_sign_up(spark):
+    import os
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    ev, cfg = events(spark, root), config(spark, root)
+    found = {r.session_key: r for r in models.session_propensity_features(ev, cfg).collect()}
+    rows = models.with_device(ev).select(
+        models.session_key().alias("k"),
+        "event_timestamp",
+        models.rule_condition(cfg.rule("purchase"), F.col("event_name"), models.event_param_string("page_title")).alias("s"),
+    )
+    times = {}
+    for r in rows.where("k IS NOT NULL").collect():
+        times.setdefault(r.k, []).append((r.event_timestamp, r.s))
+    assert any(r.label for r in found.values()) and not all(r.label for r in found.values())
+    for key, seen in times.items():
+        end = min((t for t, s in seen if s), default=math.inf)
+        assert math.isclose(found[key].events, math.log1p(sum(t < end for t, _ in seen)))
