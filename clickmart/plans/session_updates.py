@@ -87,11 +87,25 @@ def add_shards(ev: DataFrame, shards: Sequence[str], cfg: MartConfig, out: str)
     Shards may come in any order.  Those added before change nothing.  ``cfg`` must count
     the same conversions each time.
     """
-    spark = ev.sparkSession
-    shards = sorted(set(shards) - added_shards(spark, out))
-    if not shards:
+    add_in_turn(ev, [shards], cfg, out)
+
+
+def add_in_turn(ev: DataFrame, updates: Sequence[Sequence[str]], cfg: MartConfig, out: str) -> None:
+    """``add_shards`` for each list of shards in ``updates``, one after the other."""
+    added = added_shards(ev.sparkSession, out)
+    updates = [new for shards in updates if (new := sorted(set(shards) - added))]
+    if not updates:
         return
-    fresh = shard_sessions(ev.where(F.coalesce("event_date", F.lit("")).isin(shards)), cfg).checkpoint()
+    # Every shard is summed up on its own, but all in one scan: an export need not be sorted by shard.
+    wanted = F.coalesce("event_date", F.lit("")).isin([s for shards in updates for s in shards])
+    fresh = shard_sessions(ev.where(wanted), cfg).checkpoint()
+    for shards in updates:
+        _merge_shards(fresh.where(F.col("shard").isin(shards)), shards, cfg, out)
+
+
+def _merge_shards(fresh: DataFrame, shards: Sequence[str], cfg: MartConfig, out: str) -> None:
+    """Merge the sessions ``fresh`` of ``shards`` into those stored at ``out``."""
+    spark = fresh.sparkSession
     kept = _merged(fresh.drop("shard"), cfg)
     stored = _read(spark, f"{out}/sessions", kept.withColumn("shards", F.array().cast("array<string>")).schema)
     # A handful of dates: those of the shards' sessions.
@@ -130,10 +144,7 @@ def session_mart_incremental(
     # One value per date.
     shards = sorted(row[0] or "" for row in ev.select("event_date").distinct().collect())
     first_day = first_day or (shards[-7:] or [""])[0]
-    add_shards(ev, [s for s in shards if s < first_day], cfg, out)
-    for shard in shards:
-        if shard >= first_day:
-            add_shards(ev, [shard], cfg, out)
+    add_in_turn(ev, [[s for s in shards if s < first_day], *([s] for s in shards if s >= first_day)], cfg, out)
     if not shards:
         return marts.session_mart(ev, cfg, as_of)
     mart = stored_session_mart(spark, cfg, as_of, out)

@@ -62,3 +62,12 @@ def test_failed_build_keeps_the_stored_date(spark, tmp_path):
     assert counts() == {day: 3}
     write_dated_mart(rows(0, next_day), out, next_day)
     assert counts() == {day: 3}
+
+
+def test_several_updates_sum_up_their_shards_in_one_go(spark, odd, tmp_path, monkeypatch):
+    ev, cfg = events(spark, odd), config(spark, odd, AS_OF)
+    scans, summed = [], session_updates.shard_sessions
+    monkeypatch.setattr(session_updates, "shard_sessions", lambda *a: scans.append(1) or summed(*a))
+    found = session_updates.session_mart_incremental(spark, ev, cfg, AS_OF, str(tmp_path))
+    assert found.count() == marts.session_mart(ev, cfg, AS_OF).count()
+    assert len(scans) == 1
