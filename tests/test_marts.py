@@ -80,3 +80,10 @@ def test_daily_funnels_add_up_to_the_whole_funnel(spark, odd):
     )
     assert whole.exceptAll(daily).count() == 0
     assert daily.exceptAll(whole).count() == 0
+
+
+def test_page_mart_cleans_a_url_once_for_all_levels(spark, sf001):
+    ev = read_events(spark, table_path(sf001, "web_events"))
+    plan = marts.page_mart(ev, load_mart_config(spark, sf001, TODAY))._jdf.queryExecution().optimizedPlan().toString()
+    # The cleaned path stands in a condition and in its result.
+    assert plan.count("^https?://") == 2
