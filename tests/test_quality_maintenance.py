@@ -64,6 +64,35 @@ def test_daily_build_equals_one_day_of_backfill(spark, odd, scratch):
     assert sessions == read_daily_shard(spark, source, day).count()
 
 
+def test_daily_marts_are_stored_side_by_side(spark, monkeypatch):
+    import datetime as dt
+    import threading
+
+    from clickmart.sources import sinks
+
+    day = dt.date(2026, 11, 1)
+    rows = spark.range(1).withColumn("current_date", F.lit(day))
+    built = dict.fromkeys(("user", "session", "page", "event", "funnel"), rows)
+    together = threading.Barrier(len(built), timeout=60)
+    names = (sinks.OPEN_FILES, sinks.METHOD_BYTES)
+    settings = lambda: [spark.conf.get(name) for name in names]
+    before, during, paths = settings(), [], []
+
+    def write(df, path, *_):
+        if path != "out/funnel_daily":
+            together.wait()  # breaks unless all five writes are under way at once
+            with sinks.write_settings(spark):
+                during.append(settings())
+        paths.append(path)
+
+    monkeypatch.setattr(maintenance, "write_dated_mart", write)
+    monkeypatch.setattr(maintenance, "read_dated_mart", lambda *_: rows)
+    maintenance.store_daily_marts(spark, built, "out", day, day)
+    assert sorted(paths[:-1]) == sorted(f"out/{name}" for name in built) and paths[-1] == "out/funnel_daily"
+    assert during == [["64", "5000"]] * len(built)
+    assert settings() == before
+
+
 def test_marts_reconcile_with_the_export(spark, root):
     from clickmart.plans import reconciliation
 
