@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -181,6 +182,25 @@ def test_words_with_signs_beyond_ascii_have_the_ids_of_the_tokenizer():
         assert np.frombuffer(packed, encode.dtype).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_encoder_takes_arrow_texts_and_asks_the_tokenizer_once_for_each_new_word():
+    encode = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made up for the test.
+    texts = ["", "The ship, the SHIP!", "don't <|endoftext|> don't", "  grün\nGRÜN,", "ship"]
+    tokenizer, asked = encode.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(word for text in texts for word in text.split(" "))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encode.tokenizer = Counting()
+    for _ in range(2):
+        found = [np.frombuffer(ids, encode.dtype).tolist() for ids in encode(pa.array(texts))]
+        assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert sorted(asked) == sorted({"the", "ship", "don't", "<|endoftext|>", "grün", "GRÜN", ",", "!", "\n"})
+    assert encode(pa.array([], pa.string())) == []
+
+
 def shingles(text: str | None) -> set:
     words = (text or "").encode().lower().split()
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
